@@ -30,8 +30,13 @@ def _folder_grid(t: Tables, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- account ledger
 
 
-def parsed_account_ledgers(t: Tables, entity_default: str = R.DEFAULT_ENTITY) -> DataFrame:
-    return R.parse_account_ledger(_folder_grid(t, L.ACCOUNT_FOLDER), entity_default)
+def parsed_account_ledgers(t: Tables, entity_default: str = R.DEFAULT_ENTITY, only: DataFrame | None = None) -> DataFrame:
+    """Parsed account ledgers of the drop folders (optionally only the files
+    whose ``file_id`` is listed in ``only``)."""
+    grid = _folder_grid(t, L.ACCOUNT_FOLDER)
+    if only is not None:
+        grid = R.grid_of(grid, only)
+    return R.parse_account_ledger(grid, entity_default)
 
 
 def account_ledger_extract(spark: SparkSession, root: str, entity_default: str = R.DEFAULT_ENTITY) -> DataFrame:
@@ -222,9 +227,15 @@ def party_directory_latest(spark: SparkSession, root: str) -> DataFrame:
     return drop.unionByName(delivered)
 
 
-def party_entries(t: Tables, entity_default: str = R.DEFAULT_ENTITY, pivot: int = 50) -> DataFrame:
-    """Party entries enriched from the tenant's newest directory."""
-    parsed = R.parse_party_ledger(_folder_grid(t, L.PARTY_FOLDER), entity_default)
+def party_entries(
+    t: Tables, entity_default: str = R.DEFAULT_ENTITY, pivot: int = 50, only: DataFrame | None = None
+) -> DataFrame:
+    """Party entries enriched from the tenant's newest directory (optionally
+    only for the files whose ``file_id`` is listed in ``only``)."""
+    grid = _folder_grid(t, L.PARTY_FOLDER)
+    if only is not None:
+        grid = R.grid_of(grid, only)
+    parsed = R.parse_party_ledger(grid, entity_default)
     raw = R.party_raw_entries(parsed, pivot)
     pairing = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED")
     return R.enrich_parties(raw, pairing, drop_directory(t))
