@@ -59,7 +59,12 @@ def _grid_sides(t: Tables) -> tuple[DataFrame, DataFrame]:
 def grid_ledger_fusion(spark: SparkSession, root: str) -> DataFrame:
     """Which customer or supplier is behind each ledger entry: each tenant's
     newest account ledger fused with its newest party ledger."""
-    accounts, parties = _grid_sides(Tables(spark, root))
+    return fuse_newest(Tables(spark, root))
+
+
+def fuse_newest(t: Tables) -> DataFrame:
+    """Fuse each tenant's newest ledgers among the files ``t`` lists."""
+    accounts, parties = _grid_sides(t)
     pair = ["tenant_id", "account_file_id", "party_file_id"]
     fused = FU.fuse(accounts.select(*pair, "row_no", *[c for c in FUSED_COLUMNS if c not in FU.PARTY_FIELDS and c != "statut_jointure"]),
                     parties.select(*pair, "row_no", *FU.PARTY_FIELDS, *FU.ENTRY_KEY), pair)
@@ -94,18 +99,18 @@ def delivered_pairs(files: DataFrame) -> DataFrame:
     return acc.join(par, "batch_id", "inner")
 
 
-def flat_account_rows(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Delivered flat account rows keyed to their batch, typed leniently."""
+def flat_account_rows(cells: DataFrame, pairs: DataFrame, raw_amounts: bool = False) -> DataFrame:
+    """Delivered flat account rows with a non-blank account, keyed to their
+    batch; amounts typed leniently, or kept as text with ``raw_amounts``."""
     grid = R.grid_of(cells, pairs.select(F.col("account_file_id").alias("file_id")))
     recs = H.headed_records(grid, H.FLAT_ACCOUNT_COLUMNS, case_insensitive=True)
     key = F.when(F.col("numero_compte") != "", F.col("numero_compte")).otherwise(F.col("compte"))
     recs = recs.withColumn("numero_compte", key).filter(F.col("numero_compte") != "")
+    amount = (lambda c: F.col(c)) if raw_amounts else (lambda c: C.flat_amount(F.col(c)).alias(c))
     return recs.join(pairs.select("batch_id", F.col("account_file_id").alias("file_id")), "file_id").select(
         "tenant_id", "batch_id", "file_id", "row_no", "numero_compte", "libelle_compte", "periode", "date_gl",
         "entite", "compte", "date", "code_journal", "numero_piece", "libelle_ecriture",
-        C.flat_amount(F.col("debit")).alias("debit"),
-        C.flat_amount(F.col("credit")).alias("credit"),
-        C.flat_amount(F.col("solde")).alias("solde"),
+        amount("debit"), amount("credit"), amount("solde"),
     )
 
 

@@ -228,16 +228,22 @@ def party_directory_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def party_entries(
-    t: Tables, entity_default: str = R.DEFAULT_ENTITY, pivot: int = 50, only: DataFrame | None = None
+    t: Tables,
+    entity_default: str = R.DEFAULT_ENTITY,
+    pivot: int = 50,
+    only: DataFrame | None = None,
+    pairing: DataFrame | None = None,
 ) -> DataFrame:
-    """Party entries enriched from the tenant's newest directory (optionally
-    only for the files whose ``file_id`` is listed in ``only``)."""
+    """Party entries enriched from a directory: by default the tenant's newest
+    one, or the ``directory_file_id`` that ``pairing`` gives each ledger
+    ``file_id`` (optionally only for the files listed in ``only``)."""
     grid = _folder_grid(t, L.PARTY_FOLDER)
     if only is not None:
         grid = R.grid_of(grid, only)
     parsed = R.parse_party_ledger(grid, entity_default)
     raw = R.party_raw_entries(parsed, pivot)
-    pairing = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED")
+    if pairing is None:
+        pairing = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED")
     return R.enrich_parties(raw, pairing, drop_directory(t))
 
 
@@ -276,8 +282,11 @@ def party_ledger_stats(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- journal lists
 
 
-def parsed_journal_lists(t: Tables, run_date: str | None = None) -> DataFrame:
-    return R.parse_journal_list(_folder_grid(t, L.JOURNAL_FOLDER), run_date or today_dmy())
+def parsed_journal_lists(t: Tables, run_date: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    grid = _folder_grid(t, L.JOURNAL_FOLDER)
+    if only is not None:
+        grid = R.grid_of(grid, only)
+    return R.parse_journal_list(grid, run_date or today_dmy())
 
 
 def journal_code_extract(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
@@ -307,8 +316,11 @@ def journal_list_stats(spark: SparkSession, root: str, run_date: str | None = No
 # ---------------------------------------------------------------- charts
 
 
-def parsed_charts(t: Tables, run_date: str | None = None) -> DataFrame:
-    return R.parse_chart(_folder_grid(t, L.CHART_FOLDER), run_date or today_dmy())
+def parsed_charts(t: Tables, run_date: str | None = None, only: DataFrame | None = None) -> DataFrame:
+    grid = _folder_grid(t, L.CHART_FOLDER)
+    if only is not None:
+        grid = R.grid_of(grid, only)
+    return R.parse_chart(grid, run_date or today_dmy())
 
 
 def chart_extract(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
@@ -384,3 +396,66 @@ def report_metadata(spark: SparkSession, root: str, entity_default: str = R.DEFA
         .join(F.broadcast(routes), "folder", "left")
         .select("tenant_id", "file_id", "file_type", "entite", "periode", "date_gl", "date_tirage", "defaulted")
     )
+
+
+# ---------------------------------------------------------------- catalog documents
+
+CATALOG_ITEM = "array<struct<code:string,intitule:string,type:string,extra:string>>"
+
+
+def catalog_json_export(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """One document per journal list or chart: metadata, items and statistics."""
+    t = Tables(spark, root)
+    journals = parsed_journal_lists(t, run_date).filter(F.col("header_row").isNotNull())
+    j_items = R.journal_codes(journals).groupBy("file_id").agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("row_no", "code_journal", "intitule_journal", "type", "compte_tresorerie"))),
+            lambda s: F.struct(
+                s["code_journal"].alias("code"), s["intitule_journal"].alias("intitule"),
+                s["type"].alias("type"), s["compte_tresorerie"].alias("extra"),
+            ),
+        ).alias("items")
+    )
+    j_stats = journal_list_stats(spark, root, run_date).select(
+        "file_id", "entite", "date_tirage",
+        F.create_map(
+            F.lit("codes"), F.col("codes"), F.lit("ignorees"), F.col("ignorees"), F.lit("erreurs"), F.col("erreurs")
+        ).alias("statistiques"),
+    )
+    journal_docs = j_items.join(j_stats, "file_id").select(
+        "file_id", F.lit("journaux").alias("kind"), "entite", "date_tirage", "items", "statistiques"
+    )
+    accounts = chart_extract(spark, root, run_date)
+    c_items = accounts.groupBy("file_id").agg(
+        F.first("entite").alias("entite"),
+        F.first("date_tirage").alias("date_tirage"),
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("row_no", "compte", "intitule_compte", "type", "nature_compte"))),
+            lambda s: F.struct(
+                s["compte"].alias("code"), s["intitule_compte"].alias("intitule"),
+                s["type"].alias("type"), s["nature_compte"].alias("extra"),
+            ),
+        ).alias("items"),
+    )
+    counts = chart_type_counts(spark, root, run_date).select(
+        "file_id",
+        F.array(
+            F.struct(F.lit("total").alias("k"), F.col("comptes").alias("v")),
+            F.struct(F.lit("detail").alias("k"), F.col("detail").alias("v")),
+            F.struct(F.lit("total_comptes").alias("k"), F.col("total").alias("v")),
+        ).alias("_base"),
+    )
+    dist = chart_distribution(spark, root, run_date).groupBy("file_id").agg(
+        F.collect_list(F.struct(F.concat(F.col("axe"), F.lit(":"), F.col("libelle")).alias("k"), F.col("n").alias("v"))).alias("_dist")
+    )
+    chart_docs = (
+        c_items.join(counts, "file_id")
+        .join(dist, "file_id", "left")
+        .select(
+            "file_id", F.lit("comptes").alias("kind"), "entite", "date_tirage", "items",
+            F.map_from_entries(F.concat(F.col("_base"), F.coalesce(F.col("_dist"), F.array().cast("array<struct<k:string,v:bigint>>")))).alias(
+                "statistiques"
+            ),
+        )
+    )
+    return journal_docs.unionByName(chart_docs)

@@ -35,9 +35,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the input tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._files = files
+
+    def with_files(self, files: DataFrame) -> "Tables":
+        """The same tables seen through another file listing (for example the
+        files a stream has consumed so far)."""
+        return Tables(self.spark, self.root, files)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLUMNS:
@@ -50,4 +56,6 @@ class Tables:
 
     @property
     def files(self) -> DataFrame:
+        if self._files is not None:
+            return self._files
         return read_table(self.spark, self.root, "workbook_files")
