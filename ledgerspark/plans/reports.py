@@ -459,3 +459,16 @@ def catalog_json_export(spark: SparkSession, root: str, run_date: str | None = N
         )
     )
     return journal_docs.unionByName(chart_docs)
+
+
+# SQL statement of the same result, used to check the job.
+ACCOUNT_CLASSES_SQL = """
+SELECT DISTINCT tenant_id, compte,
+  CASE substr(compte, 1, 1)
+    WHEN '1' THEN 'Classe 1 - Capitaux' WHEN '2' THEN 'Classe 2 - Immobilisations'
+    WHEN '3' THEN 'Classe 3 - Stocks' WHEN '4' THEN 'Classe 4 - Tiers'
+    WHEN '5' THEN 'Classe 5 - Trésorerie' WHEN '6' THEN 'Classe 6 - Charges'
+    WHEN '7' THEN 'Classe 7 - Produits' WHEN '8' THEN 'Classe 8 - Comptes spéciaux'
+    WHEN '9' THEN 'Classe 9 - Analytique' ELSE 'Autre' END AS classe
+FROM chart_dim_rows
+"""

@@ -1,0 +1,322 @@
+"""Read and write .xlsx workbooks inside Spark tasks.
+
+Decoding runs on executors over a ``binaryFile`` scan: each task opens its
+files' zip archives, reads the first sheet in workbook order and emits one
+grid row per sheet row (blank rows included) with text and a kind per cell
+(``s`` text or empty, ``n`` number, ``d`` datetime). A file that cannot be
+read yields one error row and does not stop the others. A sheet holds at
+most 1,048,576 rows, which bounds the work of one file.
+
+Writing groups a table by source file (``applyInPandas``), so each workbook
+is built by one task from that file's rows only.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerspark.session import ship_package
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+MAX_ROWS = 1_048_576
+
+GRID_SCHEMA = "path string, row_no bigint, cells array<string>, kinds array<string>, error string"
+
+# Built-in number formats that display dates or times.
+DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_DATE_TOKENS = re.compile(r"[dmyhs]", re.I)
+
+
+def _col_index(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if ch.isalpha():
+            n = n * 26 + (ord(ch.upper()) - 64)
+        else:
+            break
+    return n - 1
+
+
+def _row_index(ref: str) -> int:
+    digits = "".join(ch for ch in ref if ch.isdigit())
+    return int(digits) - 1
+
+
+def _number_text(value: str) -> str:
+    """Numbers without a trailing '.0', others in shortest form."""
+    x = float(value)
+    if x.is_integer() and abs(x) < 1e16:
+        return str(int(x))
+    return repr(x)
+
+
+def _serial_to_text(value: str, date1904: bool) -> str:
+    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    when = base + dt.timedelta(days=float(value))
+    when = when.replace(microsecond=0) + dt.timedelta(seconds=round(when.microsecond / 1e6))
+    return when.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format is a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {}
+    for fmt in root.findall("m:numFmts/m:numFmt", NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", fmt.get("formatCode", ""))
+        custom[int(fmt.get("numFmtId"))] = bool(_DATE_TOKENS.search(code))
+    styles = set()
+    for i, xf in enumerate(root.findall("m:cellXfs/m:xf", NS)):
+        fid = int(xf.get("numFmtId", "0"))
+        if fid in DATE_FORMAT_IDS or custom.get(fid, False):
+            styles.add(i)
+    return styles
+
+
+def _first_sheet_path(z: zipfile.ZipFile) -> tuple[str, bool]:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    pr = wb.find("m:workbookPr", NS)
+    date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+    sheet = wb.find("m:sheets/m:sheet", NS)
+    rid = sheet.get(f"{{{REL_NS}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall(f"{{{PKG_REL_NS}}}Relationship") if r.get("Id") == rid)
+    target = target.lstrip("/")
+    return (target if target.startswith("xl/") else f"xl/{target}"), date1904
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
+
+
+def decode_xlsx(content: bytes):
+    """Rows ``(row_no, cells, kinds)`` of the first sheet, blank rows included,
+    every row as wide as the sheet."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    sheet_path, date1904 = _first_sheet_path(z)
+    strings = _shared_strings(z)
+    date_styles = _date_styles(z)
+    rows: dict[int, dict[int, tuple[str, str]]] = {}
+    width = 0
+    n_rows = 0
+    with z.open(sheet_path) as fh:
+        for _, el in ET.iterparse(fh):
+            if el.tag == f"{{{NS['m']}}}dimension":
+                last = el.get("ref", "A1").split(":")[-1]
+                width = max(width, _col_index(last) + 1)
+                n_rows = max(n_rows, _row_index(last) + 1)
+                continue
+            if el.tag != f"{{{NS['m']}}}c":
+                continue
+            ref = el.get("r")
+            r, c = _row_index(ref), _col_index(ref)
+            t = el.get("t", "n")
+            v = el.find("m:v", NS)
+            text, kind = None, "s"
+            if t == "s" and v is not None:
+                text = strings[int(v.text)]
+            elif t == "inlineStr":
+                text = "".join(x.text or "" for x in el.iter(f"{{{NS['m']}}}t"))
+            elif t in ("str", "e") and v is not None:
+                text = v.text or ""
+            elif t == "b" and v is not None:
+                text = "True" if v.text == "1" else "False"
+            elif v is not None and v.text is not None:
+                if int(el.get("s", "0")) in date_styles:
+                    text, kind = _serial_to_text(v.text, date1904), "d"
+                else:
+                    text, kind = _number_text(v.text), "n"
+            el.clear()
+            if text is None or text == "":
+                continue
+            rows.setdefault(r, {})[c] = (text, kind)
+            width = max(width, c + 1)
+    n_rows = max(n_rows, (max(rows) + 1) if rows else 0)
+    for r in range(min(n_rows, MAX_ROWS)):
+        row = rows.get(r, {})
+        cells = [row[c][0] if c in row else None for c in range(width)]
+        kinds = [row[c][1] if c in row else "s" for c in range(width)]
+        yield r, cells, kinds
+
+
+def _decode_batches(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            out = {"path": [], "row_no": [], "cells": [], "kinds": [], "error": []}
+            try:
+                for r, cells, kinds in decode_xlsx(bytes(content)):
+                    out["path"].append(path)
+                    out["row_no"].append(r)
+                    out["cells"].append(cells)
+                    out["kinds"].append(kinds)
+                    out["error"].append(None)
+            except Exception as exc:  # a corrupt file is reported alone
+                out = {"path": [path], "row_no": [None], "cells": [None], "kinds": [None],
+                       "error": [f"{type(exc).__name__}: {exc}"]}
+            yield pd.DataFrame(out)
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Decode every workbook under ``path``: grid rows, or one error row for
+    a file that cannot be read."""
+    ship_package(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return files.mapInPandas(_decode_batches, GRID_SCHEMA)
+
+
+# ---------------------------------------------------------------- writing
+
+
+def _esc(text: str) -> str:
+    return (
+        text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+    )
+
+
+def _col_name(i: int) -> str:
+    name = ""
+    i += 1
+    while i:
+        i, rem = divmod(i - 1, 26)
+        name = chr(65 + rem) + name
+    return name
+
+
+def _text_to_serial(text: str) -> float:
+    when = dt.datetime.strptime(text[:19], "%Y-%m-%d %H:%M:%S")
+    delta = when - dt.datetime(1899, 12, 30)
+    return delta.days + delta.seconds / 86400
+
+
+_CONTENT_TYPES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    '<Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+    '<Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
+    "</Types>"
+)
+_ROOT_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    f'<Relationships xmlns="{PKG_REL_NS}">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/>'
+    "</Relationships>"
+)
+_WB_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    f'<Relationships xmlns="{PKG_REL_NS}">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
+    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/>'
+    "</Relationships>"
+)
+_STYLES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    f'<styleSheet xmlns="{NS["m"]}">'
+    '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+    '<cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs>'
+    "</styleSheet>"
+)
+
+
+def encode_xlsx(rows, sheet_name: str = "Feuil1") -> bytes:
+    """A workbook with one sheet from ``(row_no, cells, kinds)`` rows."""
+    rows = list(rows)
+    width = max([len(c or []) for _, c, _ in rows] + [1])
+    height = max([r + 1 for r, _, _ in rows] + [1])
+    out = io.StringIO()
+    out.write(
+        f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{NS["m"]}">'
+        f'<dimension ref="A1:{_col_name(width - 1)}{height}"/><sheetData>'
+    )
+    for r, cells, kinds in rows:
+        out.write(f'<row r="{r + 1}">')
+        for c, text in enumerate(cells or []):
+            if text is None or text == "":
+                continue
+            k = kinds[c] if kinds is not None and c < len(kinds) else "s"
+            ref = f"{_col_name(c)}{r + 1}"
+            if k == "n":
+                out.write(f'<c r="{ref}"><v>{_esc(text)}</v></c>')
+            elif k == "d":
+                out.write(f'<c r="{ref}" s="1"><v>{_text_to_serial(text)!r}</v></c>')
+            else:
+                out.write(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_esc(text)}</t></is></c>')
+        out.write("</row>")
+    out.write("</sheetData></worksheet>")
+    wb = (
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+        f'<workbook xmlns="{NS["m"]}" xmlns:r="{REL_NS}">'
+        f'<sheets><sheet name="{_esc(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    )
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        z.writestr("_rels/.rels", _ROOT_RELS)
+        z.writestr("xl/workbook.xml", wb)
+        z.writestr("xl/_rels/workbook.xml.rels", _WB_RELS)
+        z.writestr("xl/styles.xml", _STYLES)
+        z.writestr("xl/worksheets/sheet1.xml", out.getvalue())
+    return buf.getvalue()
+
+
+MANIFEST_SCHEMA = "file_id string, path string, `rows` bigint, bytes bigint"
+
+
+def write_grid_workbooks(grid: DataFrame, out_dir: str, sheet_name: str = "Feuil1") -> DataFrame:
+    """Write one workbook per ``file_id`` of a grid (``row_no, cells, kinds``)
+    into ``out_dir`` (a folder every executor can write to); returns the
+    manifest lazily, so run an action on it once."""
+    out_dir = out_dir.replace("file:", "").rstrip("/")
+    ship_package(grid.sparkSession)
+
+    def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
+        import os
+
+        pdf = pdf.sort_values("row_no")
+        rows = list(zip(pdf["row_no"], pdf["cells"], pdf["kinds"]))
+        rows = [(int(r), list(c) if c is not None else [], list(k) if k is not None else []) for r, c, k in rows]
+        data = encode_xlsx(rows, sheet_name)
+        file_id = str(pdf["file_id"].iloc[0])
+        os.makedirs(out_dir, exist_ok=True)
+        path = f"{out_dir}/{file_id}.xlsx"
+        with open(path, "wb") as fh:
+            fh.write(data)
+        return pd.DataFrame({"file_id": [file_id], "path": [path], "rows": [len(rows)], "bytes": [len(data)]})
+
+    return grid.select("file_id", "row_no", "cells", "kinds").groupBy("file_id").applyInPandas(write_one, MANIFEST_SCHEMA)
+
+
+def table_as_grid(table: DataFrame, columns: list[str], headers: list[str] | None = None) -> DataFrame:
+    """A flat table as headed grids: row 0 holds the column names, data rows
+    follow in ``row_no`` order (the table has ``file_id`` and ``row_no``)."""
+    headers = headers or columns
+    header = table.select("file_id").distinct().select(
+        "file_id", F.lit(0).cast("bigint").alias("row_no"),
+        F.array(*[F.lit(h) for h in headers]).alias("cells"),
+        F.array(*[F.lit("s") for _ in headers]).alias("kinds"),
+    )
+    w = Window.partitionBy("file_id").orderBy("row_no")
+    body = table.select(
+        "file_id",
+        F.row_number().over(w).cast("bigint").alias("row_no"),
+        F.array(*[F.col(c).cast("string") for c in columns]).alias("cells"),
+        F.array(*[F.lit("n") if dict(table.dtypes)[c].startswith("decimal") else F.lit("s") for c in columns]).alias("kinds"),
+    )
+    return header.unionByName(body)
