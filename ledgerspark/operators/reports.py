@@ -21,9 +21,20 @@ DEFAULT_REPORT_DATE = "31/12/2024"
 
 HEADER, CLOSER, ENTRY, OTHER = "header", "closer", "entry", "other"
 
-BY_FILE = Window.partitionBy("file_id").orderBy("row_no")
-WHOLE_FILE = BY_FILE.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-UP_TO_ROW = BY_FILE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def by_file() -> Window:
+    """Rows of one sheet in sheet order."""
+    return Window.partitionBy("file_id").orderBy("row_no")
+
+
+def whole_file() -> Window:
+    return by_file().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def up_to_row() -> Window:
+    return by_file().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 PERIOD_MARK = "Période du"
 PRINT_DATE_MARK = "Date de tirage"
@@ -61,7 +72,7 @@ def with_entity(grid: DataFrame, entity_ok, entity_default: str) -> DataFrame:
     default (``entite_found`` tells whether one was found)."""
     c0 = C.cell(F.col("cells"), 0)
     candidate = F.when((F.col("row_no") < 10) & (c0 != "") & entity_ok(c0), c0)
-    found = F.first(candidate, ignorenulls=True).over(WHOLE_FILE)
+    found = F.first(candidate, ignorenulls=True).over(whole_file())
     return (
         grid.withColumn("_entite", found)
         .withColumn("entite", F.coalesce(F.col("_entite"), F.lit(entity_default)))
@@ -77,9 +88,9 @@ def with_period(grid: DataFrame, period_default: str, date_default: str) -> Data
     pos = _first_cell_containing(F.col("cells"), PERIOD_MARK)
     g = (
         grid.withColumn("_pos", pos)
-        .withColumn("_nc", F.lead("cells").over(BY_FILE))
-        .withColumn("_nk", F.lead("kinds").over(BY_FILE))
-        .withColumn("_nr", F.lead("row_no").over(BY_FILE))
+        .withColumn("_nc", F.lead("cells").over(by_file()))
+        .withColumn("_nk", F.lead("kinds").over(by_file()))
+        .withColumn("_nr", F.lead("row_no").over(by_file()))
     )
     target = C.clean_text(F.get(F.col("_nc"), F.col("_pos")))
     target_kind = F.get(F.col("_nk"), F.col("_pos"))
@@ -95,7 +106,7 @@ def with_period(grid: DataFrame, period_default: str, date_default: str) -> Data
         as_text,
         F.struct(F.concat(full_year, F.regexp_extract(target, PERIOD_RE, 2)).alias("p"), target.alias("d")),
     )
-    g = g.withColumn("_period", F.last(found, ignorenulls=True).over(WHOLE_FILE))
+    g = g.withColumn("_period", F.last(found, ignorenulls=True).over(whole_file()))
     return (
         g.withColumn("periode", F.coalesce(F.col("_period.p"), F.lit(period_default)))
         .withColumn("date_gl", F.coalesce(F.col("_period.d"), F.lit(date_default)))
@@ -114,7 +125,7 @@ def with_print_date(grid: DataFrame, format_datetime: bool, default_date: str) -
     if format_datetime:
         value = F.when(target_kind == "d", C.datetime_cell_to_dmy(target)).otherwise(target)
     candidate = F.when((F.col("row_no") < 10) & (pos > 0) & (target != ""), value)
-    found = F.last(candidate, ignorenulls=True).over(WHOLE_FILE)
+    found = F.last(candidate, ignorenulls=True).over(whole_file())
     return (
         grid.withColumn("_dt", found)
         .withColumn("date_tirage", F.coalesce(F.col("_dt"), F.lit(default_date)))
@@ -152,7 +163,7 @@ def with_sections(classified: DataFrame) -> DataFrame:
             F.col("c2").alias("label"),
         ),
     )
-    g = classified.withColumn("_sec", F.last(mark, ignorenulls=True).over(UP_TO_ROW))
+    g = classified.withColumn("_sec", F.last(mark, ignorenulls=True).over(up_to_row()))
     inside = F.coalesce(F.col("_sec.open"), F.lit(False))
     return (
         g.withColumn("in_section", inside)
@@ -166,7 +177,7 @@ def with_sections(classified: DataFrame) -> DataFrame:
 def with_next_boundary(sectioned: DataFrame) -> DataFrame:
     """Boundary rows only, each with the next boundary row after it."""
     b = sectioned.filter(F.col("role").isin(HEADER, CLOSER))
-    nxt = F.lead(F.struct(F.col("row_no").alias("row"), F.col("c2").contains("Total").alias("total"))).over(BY_FILE)
+    nxt = F.lead(F.struct(F.col("row_no").alias("row"), F.col("c2").contains("Total").alias("total"))).over(by_file())
     return b.withColumn("next_boundary", nxt)
 
 
@@ -318,7 +329,7 @@ def with_party_sections(classified: DataFrame) -> DataFrame:
             F.col("c3").alias("control"),
         ),
     )
-    g = classified.withColumn("_sec", F.last(mark, ignorenulls=True).over(UP_TO_ROW))
+    g = classified.withColumn("_sec", F.last(mark, ignorenulls=True).over(up_to_row()))
     inside = F.coalesce(F.col("_sec.open"), F.lit(False))
     return (
         g.withColumn("in_section", inside)
@@ -417,7 +428,7 @@ def enrich_parties(raw: DataFrame, pairing: DataFrame, directory: DataFrame) ->
 
 def _header_row(condition: Column) -> Column:
     """Row number of the first row of rows 0-14 meeting ``condition``."""
-    return F.min(F.when((F.col("row_no") < 15) & condition, F.col("row_no"))).over(WHOLE_FILE)
+    return F.min(F.when((F.col("row_no") < 15) & condition, F.col("row_no"))).over(whole_file())
 
 
 def parse_journal_list(grid: DataFrame, run_date: str, entity_default: str = DEFAULT_ENTITY) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.cleaning import clean_cells, clean_text
 
-_WHOLE_FILE = Window.partitionBy("file_id").orderBy("row_no").rowsBetween(
-    Window.unboundedPreceding, Window.unboundedFollowing
-)
+
+def _whole_file() -> Window:
+    return Window.partitionBy("file_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_header(grid: DataFrame) -> DataFrame:
     """Data rows (after row 0) with their file's cleaned row-0 ``header``."""
-    header = F.first(F.when(F.col("row_no") == 0, clean_cells(F.col("cells"))), ignorenulls=True).over(_WHOLE_FILE)
+    header = F.first(F.when(F.col("row_no") == 0, clean_cells(F.col("cells"))), ignorenulls=True).over(_whole_file())
     return grid.withColumn("header", header).filter(F.col("row_no") > 0)
 
 

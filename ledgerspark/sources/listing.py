@@ -78,19 +78,20 @@ def latest_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-NEWEST = [F.col("mtime").desc(), F.col("path").desc(), F.col("file_id").desc()]
+def newest_first() -> list[Column]:
+    return [F.col("mtime").desc(), F.col("path").desc(), F.col("file_id").desc()]
 
 
 def latest_reference_files(files: DataFrame) -> DataFrame:
     """Each tenant's newest drop workbook in each folder."""
-    return latest_by(drop_workbooks(files), ["tenant_id", "folder"], NEWEST).select(
+    return latest_by(drop_workbooks(files), ["tenant_id", "folder"], newest_first()).select(
         "tenant_id", "folder", "file_id", "path", "mtime"
     )
 
 
 def newest_in_folder(files: DataFrame, folder: str) -> DataFrame:
     """Per tenant, the newest drop workbook of one folder."""
-    return latest_by(drop_workbooks(files).filter(F.col("folder") == folder), ["tenant_id"], NEWEST)
+    return latest_by(drop_workbooks(files).filter(F.col("folder") == folder), ["tenant_id"], newest_first())
 
 
 def directory_pairing(files: DataFrame) -> DataFrame:
