@@ -1,0 +1,43 @@
+"""Workbook writing and decoding inside Spark tasks."""
+
+from ledgerspark.sources import workbook as WB
+
+
+def test_encode_decode_round_trip():
+    # Made-up cells covering text, numbers, datetimes, blanks and markup.
+    rows = [
+        (0, ["Entité & Cie", None, "<b>"], ["s", "s", "s"]),
+        (2, ["1200.5", "2023-06-30 00:00:00", " lead space"], ["n", "d", "s"]),
+        (3, [None, None, None, None], ["s", "s", "s", "s"]),
+    ]
+    got = list(WB.decode_xlsx(WB.encode_xlsx(rows)))
+    assert got == [
+        (0, ["Entité & Cie", None, "<b>", None], ["s", "s", "s", "s"]),
+        (1, [None, None, None, None], ["s", "s", "s", "s"]),
+        (2, ["1200.5", "2023-06-30 00:00:00", " lead space", None], ["n", "d", "s", "s"]),
+        (3, [None, None, None, None], ["s", "s", "s", "s"]),
+    ]
+
+
+def test_decode_in_spark_reports_corrupt_file_alone(spark, tmp_path):
+    (tmp_path / "good.xlsx").write_bytes(WB.encode_xlsx([(0, ["a", "1"], ["s", "n"])]))
+    # Deliberately corrupted bytes, made up for the test.
+    (tmp_path / "bad.xlsx").write_bytes(b"PK\x03\x04 not really a zip")
+    rows = WB.read_workbooks(spark, str(tmp_path)).collect()
+    good = [r for r in rows if r.path.endswith("good.xlsx")]
+    bad = [r for r in rows if r.path.endswith("bad.xlsx")]
+    assert [(r.row_no, list(r.cells), list(r.kinds), r.error) for r in good] == [(0, ["a", "1"], ["s", "n"], None)]
+    assert len(bad) == 1 and bad[0].error and bad[0].row_no is None
+
+
+def test_write_grid_workbooks_one_per_file(spark, tmp_path):
+    grid = spark.createDataFrame(
+        [("f1", 0, ["h"], ["s"]), ("f1", 1, ["v"], ["s"]), ("f2", 0, ["x"], ["s"])],
+        "file_id string, row_no bigint, cells array<string>, kinds array<string>",
+    )
+    manifest = WB.write_grid_workbooks(grid, str(tmp_path / "out")).collect()
+    assert sorted((m.file_id, m.rows) for m in manifest) == [("f1", 2), ("f2", 1)]
+    back = WB.read_workbooks(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.path.rsplit("/", 1)[-1], r.row_no, r.cells[0]) for r in back) == [
+        ("f1.xlsx", 0, "h"), ("f1.xlsx", 1, "v"), ("f2.xlsx", 0, "x")
+    ]
