@@ -32,13 +32,12 @@ FUSED_COLUMNS = [
 def newest_pairs(t: Tables) -> DataFrame:
     """Per tenant, the newest account and party ledgers, when the tenant also
     has a party directory."""
-    pairs = L.latest_ledger_pair(t.files, t.cells).filter(
-        F.col("account_file_id").isNotNull() & F.col("party_file_id").isNotNull()
-    )
-    with_dir = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED").select(
-        F.col("file_id").alias("party_file_id")
-    )
-    return pairs.join(with_dir, "party_file_id", "left_semi").select("tenant_id", "account_file_id", "party_file_id")
+    # A ledger without cells simply yields no entries, so the pair needs no
+    # scan of the grids here.
+    accounts = L.newest_in_folder(t.files, L.ACCOUNT_FOLDER).select("tenant_id", F.col("file_id").alias("account_file_id"))
+    parties = L.newest_in_folder(t.files, L.PARTY_FOLDER).select("tenant_id", F.col("file_id").alias("party_file_id"))
+    directories = L.newest_in_folder(t.files, L.DIRECTORY_FOLDER).select("tenant_id")
+    return accounts.join(parties, "tenant_id").join(directories, "tenant_id", "left_semi")
 
 
 def _grid_sides(t: Tables) -> tuple[DataFrame, DataFrame]:

@@ -213,9 +213,13 @@ def account_ledger_recaps(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- party ledger
 
 
-def drop_directory(t: Tables) -> DataFrame:
-    """Party directories of the drop folders, one row per (file, code)."""
-    return H.party_directory(_folder_grid(t, L.DIRECTORY_FOLDER), exact=True)
+def drop_directory(t: Tables, only: DataFrame | None = None) -> DataFrame:
+    """Party directories of the drop folders, one row per (file, code)
+    (optionally only the files whose ``file_id`` is listed in ``only``)."""
+    grid = _folder_grid(t, L.DIRECTORY_FOLDER)
+    if only is not None:
+        grid = R.grid_of(grid, only)
+    return H.party_directory(grid, exact=True)
 
 
 def party_directory_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +248,8 @@ def party_entries(
     raw = R.party_raw_entries(parsed, pivot)
     if pairing is None:
         pairing = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED")
-    return R.enrich_parties(raw, pairing, drop_directory(t))
+    used = pairing.select(F.col("directory_file_id").alias("file_id"))
+    return R.enrich_parties(raw, pairing, drop_directory(t, only=used))
 
 
 def party_ledger_extract(spark: SparkSession, root: str, entity_default: str = R.DEFAULT_ENTITY) -> DataFrame:

@@ -39,23 +39,33 @@ class Tables:
         self.spark = spark
         self.root = root
         self._files = files
+        self._read: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        # One DataFrame per table: the file listing and Parquet footers are
+        # read once per job, however many times the plan uses the table.
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]
 
     def with_files(self, files: DataFrame) -> "Tables":
         """The same tables seen through another file listing (for example the
         files a stream has consumed so far)."""
-        return Tables(self.spark, self.root, files)
+        view = Tables(self.spark, self.root, files)
+        view._read = self._read
+        return view
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLUMNS:
-            return read_table(self.spark, self.root, name)
+            return self._table(name)
         raise AttributeError(name)
 
     @property
     def cells(self) -> DataFrame:
-        return read_table(self.spark, self.root, "workbook_cells")
+        return self._table("workbook_cells")
 
     @property
     def files(self) -> DataFrame:
         if self._files is not None:
             return self._files
-        return read_table(self.spark, self.root, "workbook_files")
+        return self._table("workbook_files")
