@@ -200,6 +200,13 @@ def run_month() -> str:
     return _dt.date.today().strftime("%Y%m")
 
 
+def batch_period_column(periode, month: str):
+    """Over one batch's fused rows: the period of its first row when it is
+    yyyyMM, else the run month."""
+    first = F.min_by(periode, F.col("row_no")).over(Window.partitionBy("batch_id"))
+    return F.when(first.rlike(L.PERIOD_PATTERN), first).otherwise(F.lit(month))
+
+
 def batch_periods(fused: DataFrame, month: str) -> DataFrame:
     """Period of each batch: its first fused row's period when it is yyyyMM,
     else the run month (flagged as a default)."""
@@ -220,8 +227,9 @@ def batch_period(spark: SparkSession, root: str, month: str | None = None) -> Da
 def tenant_match_rates(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Per tenant and period, how many delivered entries found their party."""
     fused = ledger_fusion(spark, root)
-    periods = batch_periods(fused, month or run_month()).select("batch_id", F.col("periode").alias("batch_periode"))
-    j = fused.join(periods, "batch_id")
+    # The batch's period rides along each row (a window over one delivery's
+    # ledger), so the fused rows are computed once, not joined back.
+    j = fused.withColumn("batch_periode", batch_period_column(F.col("periode"), month or run_month()))
     total = F.count(F.lit(1))
     found = F.count_if(F.col("statut_jointure") == FU.FOUND)
     return j.groupBy("tenant_id", F.col("batch_periode").alias("periode")).agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +40,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are written as Parquet to a fresh folder under the shared root
+    (one job, nothing held in executor memory, safe against a lost executor)
+    and read back, so every later use reads them instead of re-running the
+    plan that made them.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root, unique to one run."""
     return f"{shared_root(spark)}/ledgerspark/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,10 @@ def spark():
     # Use the cluster's shared folder when one is configured; tests set their
     # own only when it is unset.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerspark-tests-"))
+        # The setting may be fixed once the session runs; the context's
+        # checkpoint folder is the fallback the library reads.
+        if not session.sparkContext.getCheckpointDir():
+            session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
