@@ -328,4 +328,188 @@ PARTY_STATEMENTS = {
     "party_ledger_extract": PARTY_LEDGER_EXTRACT_SQL,
 }
 
-STATEMENTS = {**ACCOUNT_STATEMENTS, **PARTY_STATEMENTS}
+
+# ---------------------------------------------------------------- journal lists, charts, sections
+
+def report_grid(folder: str) -> str:
+    """Rows of one drop folder's reports with raw and cleaned cells."""
+    return f"""
+rfiles AS (SELECT file_id FROM workbook_files WHERE batch_id IS NULL AND string_split(path, '/')[-2] = '{folder}'),
+g AS (
+  SELECT c.tenant_id, c.file_id, c.row_no, c.cells, c.kinds, c.cells[1] AS raw0, c.cells[2] AS raw1,
+    {trim('c.cells[1]')} AS c0, {trim('c.cells[2]')} AS c1, {trim('c.cells[5]')} AS c4,
+    {trim('c.cells[7]')} AS c6, {trim('c.cells[9]')} AS c8, {trim('c.cells[15]')} AS c14
+  FROM workbook_cells c JOIN rfiles USING (file_id)
+)"""
+
+def print_date(format_datetime: bool) -> str:
+    """Per file, the last non-empty cell two right of 'Date de tirage' in rows 0-9."""
+    val = "t" if not format_datetime else "CASE WHEN k = 'd' THEN concat_ws('/', substr(t, 9, 2), substr(t, 6, 2), substr(t, 1, 4)) ELSE t END"
+    return f"""
+ppos AS (
+  SELECT file_id, row_no, cells, kinds,
+    list_position(list_transform(cells, lambda x: contains(coalesce(x, ''), 'Date de tirage')), true) AS p
+  FROM g WHERE row_no < 10
+),
+pt AS (SELECT file_id, row_no, {trim('cells[p + 2]')} AS t, kinds[p + 2] AS k FROM ppos WHERE p IS NOT NULL AND p > 0),
+pd AS (SELECT file_id, arg_max({val}, row_no) AS date_tirage FROM pt WHERE t <> '' GROUP BY file_id)"""
+
+# The print date default: the run date, dd/MM/yyyy.
+RUN_DATE = "strftime(current_date, '%d/%m/%Y')"
+
+# Journal-list data rows with a non-blank code and their status.
+JOURNAL_BASE = "WITH " + report_grid("code_journal") + "," + print_date(False) + """,
+ent AS (
+  SELECT file_id, arg_min(c0, row_no) AS entite FROM g
+  WHERE row_no < 10 AND c0 <> '' AND NOT starts_with(c0, '©') AND NOT contains(c0, 'Code') AND length(c0) < 50
+  GROUP BY file_id
+),
+hdr AS (SELECT file_id, min(row_no) AS h FROM g WHERE row_no < 15 AND raw0 = 'Code' GROUP BY file_id),
+rows AS (
+  SELECT g.*, CASE
+      WHEN starts_with(c0, '=') OR contains(c0, 'C.L') OR contains(c0, 'Som') OR contains(c0, 'Rap') OR length(c0) > 10 THEN 'legend'
+      WHEN c1 = '' THEN 'missing' ELSE 'code' END AS status
+  FROM g JOIN hdr USING (file_id) WHERE g.row_no >= hdr.h + 3 AND c0 <> ''
+)"""
+
+JOURNAL_CODE_EXTRACT_SQL = JOURNAL_BASE + f"""
+SELECT r.tenant_id, r.file_id, r.row_no, r.c0 AS code_journal, r.c1 AS intitule_journal, r.c6 AS type,
+  r.c8 AS compte_tresorerie, coalesce(ent.entite, 'ENVOL') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage
+FROM rows r LEFT JOIN ent USING (file_id) LEFT JOIN pd USING (file_id) WHERE r.status = 'code'"""
+
+JOURNAL_REJECTS_SQL = JOURNAL_BASE + """
+SELECT tenant_id, file_id, row_no AS ligne, c0 AS code, c1 AS intitule,
+  CASE WHEN status = 'legend' THEN 'Ligne de légende ou invalide' ELSE 'Code ou intitulé manquant' END AS raison
+FROM rows WHERE status <> 'code'"""
+
+CHART_EXTRACT_SQL = "WITH " + report_grid("plan_comptable") + "," + print_date(True) + f""",
+ent AS (
+  SELECT file_id, arg_min(c0, row_no) AS entite FROM g
+  WHERE row_no < 10 AND c0 <> '' AND NOT contains(c0, '©') AND NOT contains(c0, 'Type') AND length(c0) < 50
+  GROUP BY file_id
+),
+hdr AS (SELECT file_id, min(row_no) AS h FROM g WHERE row_no < 15 AND raw0 = 'Type' AND contains(lower(coalesce(raw1, '')), 'compte') GROUP BY file_id)
+SELECT g.tenant_id, g.file_id, g.row_no, g.c1 AS compte, CASE WHEN g.c0 = '' THEN 'Détail' ELSE g.c0 END AS type,
+  g.c4 AS intitule_compte, CASE WHEN g.c14 = '' THEN 'Aucune' ELSE g.c14 END AS nature_compte,
+  CASE substr(g.c1, 1, 1)
+    WHEN '1' THEN 'Classe 1 - Capitaux' WHEN '2' THEN 'Classe 2 - Immobilisations'
+    WHEN '3' THEN 'Classe 3 - Stocks' WHEN '4' THEN 'Classe 4 - Tiers'
+    WHEN '5' THEN 'Classe 5 - Trésorerie' WHEN '6' THEN 'Classe 6 - Charges'
+    WHEN '7' THEN 'Classe 7 - Produits' WHEN '8' THEN 'Classe 8 - Comptes spéciaux'
+    WHEN '9' THEN 'Classe 9 - Analytique' ELSE 'Autre' END AS classe,
+  coalesce(ent.entite, 'ENVOL') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage
+FROM g JOIN hdr USING (file_id) LEFT JOIN ent USING (file_id) LEFT JOIN pd USING (file_id)
+WHERE g.row_no >= hdr.h + 3 AND length(g.c1) >= 3"""
+
+# Account sections: rows inside a section with their header row (inside),
+# entry counts per header occurrence (counts), key rows and Total rows.
+SECTIONS = f"""WITH {ACCOUNT_GRID},
+sec AS (
+  SELECT *, max(CASE WHEN role IN ('header', 'closer') THEN row_no END)
+              OVER (PARTITION BY file_id ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM roles
+),
+inside AS (SELECT s.*, h.row_no AS hrow FROM sec s JOIN roles h ON h.file_id = s.file_id AND h.row_no = s.b AND h.role = 'header'),
+counts AS (
+  SELECT h.tenant_id, h.file_id, h.row_no, h.c0, h.c2, count(i.row_no) FILTER (WHERE i.role = 'entry') AS n
+  FROM roles h LEFT JOIN inside i ON i.file_id = h.file_id AND i.hrow = h.row_no
+  WHERE h.role = 'header' GROUP BY ALL
+),
+keyrows AS (SELECT file_id, row_no FROM gd WHERE dl AND length(c0) = 6 AND c1 = ''),
+totals AS (SELECT file_id, row_no FROM gd WHERE contains(c2, 'Total'))"""
+
+ACCOUNT_SECTION_SPANS_SQL = SECTIONS + """,
+spans AS (
+  SELECT c.*,
+    (SELECT min(k.row_no) FROM keyrows k WHERE k.file_id = c.file_id AND k.row_no > c.row_no) AS next_key,
+    (SELECT min(t.row_no) FROM totals t WHERE t.file_id = c.file_id AND t.row_no > c.row_no) AS next_total
+  FROM counts c WHERE n > 0
+)
+SELECT tenant_id, file_id, c0 AS compte, c2 AS libelle, row_no AS premiere_ligne,
+  CASE WHEN next_total IS NOT NULL AND (next_key IS NULL OR next_total <= next_key) THEN next_total
+       WHEN next_key IS NOT NULL THEN next_key - 1 ELSE row_no END AS derniere_ligne,
+  n AS ecritures
+FROM spans"""
+
+EMPTY_ACCOUNT_SECTIONS_SQL = SECTIONS + """
+SELECT tenant_id, file_id, row_no, c0 AS compte, 'Compte ' || c0 || ' sans transactions' AS message FROM counts WHERE n = 0"""
+
+ACCOUNT_REJECTS_SQL = SECTIONS + """
+SELECT tenant_id, file_id, row_no AS ligne, c0 AS col0, c1 AS col1, c2 AS col2, CASE
+  WHEN dl AND length(c0) BETWEEN 4 AND 5 THEN 'col0 est une date mais col1 (code journal) est vide'
+  WHEN dl AND length(c0) < 4 THEN 'col0 a ' || length(c0) || ' caractères (trop court pour une date)'
+  WHEN dl AND length(c0) > 6 THEN 'col0 a ' || length(c0) || ' caractères (trop long pour une date)'
+  WHEN c0 <> '' AND NOT dl THEN 'col0 n''est pas numérique'
+  WHEN c0 = '' THEN 'col0 vide mais col2 remplie (ligne descriptive?)'
+  ELSE 'structure non reconnue' END AS raison
+FROM inside WHERE role = 'other' AND (c0 <> '' OR c2 <> '')"""
+
+LIST_STATEMENTS = {
+    "journal_code_extract": JOURNAL_CODE_EXTRACT_SQL,
+    "journal_rejects": JOURNAL_REJECTS_SQL,
+    "chart_extract": CHART_EXTRACT_SQL,
+    "account_section_spans": ACCOUNT_SECTION_SPANS_SQL,
+    "empty_account_sections": EMPTY_ACCOUNT_SECTIONS_SQL,
+    "account_rejects": ACCOUNT_REJECTS_SQL,
+}
+
+
+# ---------------------------------------------------------------- per-file statistics
+
+
+def folder_files(folder: str) -> str:
+    """Drop files of one folder that have cells, with their sheet row count."""
+    return f"""SELECT DISTINCT c.tenant_id, c.file_id, count(*) OVER (PARTITION BY c.file_id) AS lignes
+  FROM workbook_cells c JOIN workbook_files f USING (file_id)
+  WHERE f.batch_id IS NULL AND string_split(f.path, '/')[-2] = '{folder}'"""
+
+def per_file(sql: str) -> str:
+    """Row count per file of another statement."""
+    return f"(SELECT file_id, count(*) AS n FROM ({sql}) GROUP BY file_id)"
+
+ACCOUNT_LEDGER_STATS_SQL = f"""
+SELECT f.tenant_id, f.file_id, f.lignes, coalesce(s.n, 0) AS sections, coalesce(e.n, 0) AS ecritures,
+  coalesce(r.n, 0) AS ignorees, coalesce(x.n, 0) AS erreurs
+FROM ({folder_files('gl_compte')}) f
+LEFT JOIN {per_file(ACCOUNT_SECTION_SPANS_SQL)} s USING (file_id)
+LEFT JOIN {per_file(ACCOUNT_LEDGER_EXTRACT_SQL)} e USING (file_id)
+LEFT JOIN {per_file(ACCOUNT_REJECTS_SQL)} r USING (file_id)
+LEFT JOIN {per_file(EMPTY_ACCOUNT_SECTIONS_SQL)} x USING (file_id)"""
+
+JOURNAL_LIST_STATS_SQL = "WITH " + report_grid("code_journal") + "," + print_date(False) + f""",
+ent AS (
+  SELECT file_id, arg_min(c0, row_no) AS entite FROM g
+  WHERE row_no < 10 AND c0 <> '' AND NOT starts_with(c0, '©') AND NOT contains(c0, 'Code') AND length(c0) < 50
+  GROUP BY file_id
+),
+hdr AS (SELECT DISTINCT tenant_id, file_id FROM g WHERE row_no < 15 AND raw0 = 'Code')
+SELECT h.tenant_id, h.file_id, coalesce(ent.entite, 'ENVOL') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage,
+  coalesce(c.n, 0) AS codes, coalesce(r.n, 0) AS ignorees,
+  (CASE WHEN ent.entite IS NULL THEN 1 ELSE 0 END) + (CASE WHEN pd.date_tirage IS NULL THEN 1 ELSE 0 END) AS erreurs
+FROM hdr h LEFT JOIN ent USING (file_id) LEFT JOIN pd USING (file_id)
+LEFT JOIN {per_file(JOURNAL_CODE_EXTRACT_SQL)} c USING (file_id)
+LEFT JOIN {per_file(JOURNAL_REJECTS_SQL)} r USING (file_id)"""
+
+CHART_TYPE_COUNTS_SQL = "WITH " + report_grid("plan_comptable") + f""",
+hdr AS (SELECT file_id, min(row_no) AS h FROM g WHERE row_no < 15 AND raw0 = 'Type' AND contains(lower(coalesce(raw1, '')), 'compte') GROUP BY file_id)
+SELECT any_value(g.tenant_id) AS tenant_id, hdr.file_id,
+  count(g.row_no) AS comptes, count(g.row_no) FILTER (WHERE g.c0 = 'Détail') AS detail,
+  count(g.row_no) FILTER (WHERE g.c0 = 'Total') AS total
+FROM hdr LEFT JOIN g ON g.file_id = hdr.file_id AND g.row_no >= hdr.h + 3 AND length(g.c1) >= 3
+GROUP BY hdr.file_id"""
+
+CHART_DISTRIBUTION_SQL = f"""
+WITH c AS ({CHART_EXTRACT_SQL})
+SELECT tenant_id, file_id, 'nature' AS axe, nature_compte AS libelle, count(*) AS n FROM c GROUP BY ALL
+UNION ALL SELECT tenant_id, file_id, 'classe', classe, count(*) FROM c GROUP BY ALL
+UNION ALL SELECT tenant_id, file_id, 'type', type, count(*) FROM c GROUP BY ALL"""
+
+STATS_STATEMENTS = {
+    "account_ledger_stats": ACCOUNT_LEDGER_STATS_SQL,
+    "journal_list_stats": JOURNAL_LIST_STATS_SQL,
+    "chart_type_counts": CHART_TYPE_COUNTS_SQL,
+    "chart_distribution": CHART_DISTRIBUTION_SQL,
+}
+
+
+STATEMENTS = {**ACCOUNT_STATEMENTS, **PARTY_STATEMENTS, **LIST_STATEMENTS, **STATS_STATEMENTS}
