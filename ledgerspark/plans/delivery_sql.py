@@ -154,3 +154,82 @@ DELIVERY_STATEMENTS = {
     "fact_typing": FACT_TYPING_SQL,
     "ledger_fusion": LEDGER_FUSION_SQL,
 }
+
+
+# ---------------------------------------------------------------- dimension upserts
+
+# Requests that may run: latest per batch, a valid client id, a prefix that
+# lists at least one file (names starting with '.' are not listed).
+RUNNABLE = f"""
+req AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY requested_at DESC) AS rk FROM tenant_deliveries)
+  WHERE rk = 1 AND regexp_full_match(client_id, '[a-z0-9_]+') AND s3_prefix IS NOT NULL
+),
+listing AS (
+  SELECT r.batch_id, f.file_id, f.path, upper(string_split(f.path, '/')[-2]) AS file_type
+  FROM req r JOIN workbook_files f ON starts_with(f.path, r.s3_prefix)
+  WHERE NOT starts_with(string_split(f.path, '/')[-1], '.')
+),
+runnable AS (SELECT * FROM req WHERE batch_id IN (SELECT batch_id FROM listing))"""
+
+def upsert(existing: str, file_type: str, keys: list[str], values: list[str], picks: dict, drop_blank: str | None = None) -> str:
+    """A dimension after every runnable delivery: existing rows plus the rows of
+    each request's ``file_type`` file, newest version per key.
+
+    ``picks`` maps each column to the lower-case header names it may carry,
+    the first non-blank winning.
+    """
+    def pick(names: list[str]) -> str:
+        parts = [f"nullif(coalesce(d.cells[list_position(h.hdr, '{n}')], ''), '')" for n in names]
+        return f"coalesce({', '.join(parts)}, '')"
+    cols = ",\n    ".join(f"{pick(n)} AS {c}" for c, n in picks.items())
+    blank = f"AND {drop_blank} <> ''" if drop_blank else ""
+    vals = ", ".join(values)
+    return f"""WITH {RUNNABLE},
+dfile AS (
+  SELECT batch_id, file_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY path DESC, file_id DESC) AS rk
+    FROM listing WHERE file_type = '{file_type}' AND batch_id IN (SELECT batch_id FROM runnable)
+  ) WHERE rk = 1
+),
+hg AS (
+  SELECT c.file_id, c.row_no, list_transform(c.cells, lambda x: {trim('x')}) AS cells, f.batch_id
+  FROM workbook_cells c JOIN dfile f USING (file_id)
+),
+hh AS (SELECT file_id, list_transform(cells, lambda x: lower(x)) AS hdr FROM hg WHERE row_no = 0),
+recs AS (
+  SELECT d.batch_id, d.row_no,
+    {cols}
+  FROM hg d JOIN hh h USING (file_id) WHERE d.row_no > 0 AND list_bool_or(list_transform(d.cells, lambda x: x <> ''))
+),
+fresh AS (
+  SELECT r.client_id AS tenant_id, x.*, r.requested_at AS created_at, r.requested_at AS updated_at, r.requested_at AS req
+  FROM recs x JOIN runnable r USING (batch_id) WHERE true {blank}
+),
+both_rows AS (
+  SELECT tenant_id, {', '.join(keys)}, {vals}, created_at, updated_at, 0 AS is_new,
+    TIMESTAMP '1900-01-01' AS req, '' AS batch, -1 AS rowno FROM {existing}
+  UNION ALL
+  SELECT tenant_id, {', '.join(keys)}, {vals}, created_at, updated_at, 1, req, batch_id, row_no FROM fresh
+)
+SELECT tenant_id, {', '.join(keys)}, w.* FROM (
+  SELECT tenant_id, {', '.join(keys)},
+    arg_max(struct_pack({', '.join(f'{v} := {v}' for v in values)}, created_at := created_at, updated_at := updated_at),
+            (updated_at, is_new, req, batch, rowno, {vals}, created_at)) AS w
+  FROM both_rows GROUP BY ALL
+)"""
+
+
+CHART_DIM_UPSERT_SQL = upsert("chart_dim_rows", "PLAN_COMPTES", ["compte"], ["type", "intitule_compte", "nature_compte"],
+    {"compte": ["compte"], "type": ["type"], "intitule_compte": ["intitule_compte"], "nature_compte": ["nature_compte"]})
+JOURNAL_DIM_UPSERT_SQL = upsert("journal_dim_rows", "CODE_JOURNAL", ["code_journal"], ["intitule", "type"],
+    {"code_journal": ["code", "code_journal"], "intitule": ["intitule", "intitule_journal"], "type": ["type"]}, "code_journal")
+PARTY_DIM_UPSERT_SQL = upsert("party_dim_rows", "PLAN_TIERS", ["compte_tiers"], ["type", "intitule_du_tiers", "centralisateur"],
+    {"compte_tiers": ["compte_tiers", "compte tiers"], "type": ["type"], "intitule_du_tiers": ["intitule_du_tiers", "intitulé du tiers"],
+     "centralisateur": ["centralisateur"]})
+
+UPSERT_STATEMENTS = {
+    "chart_dim_upsert": CHART_DIM_UPSERT_SQL,
+    "journal_dim_upsert": JOURNAL_DIM_UPSERT_SQL,
+    "party_dim_upsert": PARTY_DIM_UPSERT_SQL,
+}
