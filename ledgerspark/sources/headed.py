@@ -27,32 +27,37 @@ def non_blank_row(cells: Column) -> Column:
     return F.exists(cells, lambda x: clean_text(x) != "")
 
 
-def column_value(name: str, case_insensitive: bool) -> Column:
-    """Cleaned value of the first column named ``name`` ('' when absent)."""
-    header = F.col("header")
-    if case_insensitive:
-        pos = F.array_position(F.transform(header, F.lower), name.lower())
-    else:
-        pos = F.array_position(header, name)
-    return F.when(pos > 0, clean_text(F.get(F.col("cells"), (pos - 1).cast("int")))).otherwise(F.lit(""))
-
-
-def first_non_blank(names: list[str], case_insensitive: bool) -> Column:
-    """Value of the first of ``names`` whose value is non-blank, else ''."""
-    values = [column_value(n, case_insensitive) for n in names]
-    return F.coalesce(*[F.when(v != "", v) for v in values], F.lit(""))
-
-
 def headed_records(grid: DataFrame, columns: dict[str, list[str]], case_insensitive: bool, keep=()) -> DataFrame:
     """Read headed sheets as records.
 
     ``columns`` maps each output column to the names it may carry, tried in
     order; the first non-blank wins and a missing column gives ''. Rows with
     no non-blank cell are dropped.
+
+    The header is the same for every row of a file, so the position of each
+    wanted name is found once, on row 0, and carried to the file's rows by
+    the window over the grid's ``file_id`` partitioning; each data row then
+    only picks its cells by position.
     """
-    rows = with_header(grid).filter(non_blank_row(F.col("cells")))
+    names = clean_cells(F.col("cells"))
+    if case_insensitive:
+        names = F.transform(names, F.lower)
+    wanted = list(dict.fromkeys(n.lower() if case_insensitive else n for ns in columns.values() for n in ns))
+    slot = {n: f"p{i}" for i, n in enumerate(wanted)}
+    positions = F.struct(*[F.array_position(names, n).alias(slot[n]) for n in wanted])
+    found = F.first(F.when(F.col("row_no") == 0, positions), ignorenulls=True).over(_whole_file())
+    rows = grid.withColumn("_pos", found).filter((F.col("row_no") > 0) & non_blank_row(F.col("cells")))
+
+    def value(name: str) -> Column:
+        pos = F.col("_pos")[slot[name.lower() if case_insensitive else name]]
+        return F.when(pos > 0, clean_text(F.get(F.col("cells"), (pos - 1).cast("int")))).otherwise(F.lit(""))
+
+    def first_value(candidates: list[str]) -> Column:
+        values = [value(n) for n in candidates]
+        return values[0] if len(values) == 1 else F.coalesce(*[F.when(v != "", v) for v in values], F.lit(""))
+
     out = [F.col(k) for k in ("tenant_id", "file_id", "row_no", *keep)]
-    out += [first_non_blank(names, case_insensitive).alias(col) for col, names in columns.items()]
+    out += [first_value(candidates).alias(col) for col, candidates in columns.items()]
     return rows.select(*out)
 
 
