@@ -1,12 +1,15 @@
-"""SQL statement of the grid fusion's result, run in DuckDB to check the job.
+"""SQL statements of the fusion jobs' results, run in DuckDB to check them.
 
-It builds on the statements of the two ledger extracts: each tenant's newest
-account and party ledgers (when the tenant has a party directory), the party
-side reduced to one winner per key, and a left join on the five-part key.
+The grid fusion builds on the statements of the two ledger extracts: each
+tenant's newest account and party ledgers (when the tenant has a party
+directory), the party side reduced to one winner per key, and a left join on
+the five-part key. The pairing, match statistics, orphans and batch periods
+follow from it and from the flat-ledger fusion.
 """
 
 from __future__ import annotations
 
+from ledgerspark.plans.delivery_sql import LEDGER_FUSION_SQL
 from ledgerspark.plans.reports_sql import ACCOUNT_LEDGER_EXTRACT_SQL, PARTY_LEDGER_EXTRACT_SQL
 
 # Per tenant, the newest drop workbook of one folder.
@@ -57,3 +60,73 @@ FROM acc a LEFT JOIN winner w
   AND w.code_journal = a.code_journal AND w.numero_piece = a.numero_piece AND w.libelle_ecriture = a.libelle_ecriture
 """
 
+
+# ---------------------------------------------------------------- pairs and fusion statistics
+
+# The period default: the run month, yyyyMM.
+RUN_MONTH = "strftime(current_date, '%Y%m')"
+
+
+FUSION_MATCH_STATS_SQL = f"""
+WITH f AS ({GRID_LEDGER_FUSION_SQL})
+SELECT tenant_id, account_file_id, count(*) AS total, count(*) FILTER (WHERE statut_jointure = 'Trouvé') AS trouves,
+  count(*) FILTER (WHERE statut_jointure <> 'Trouvé') AS non_trouves, count(DISTINCT numero_compte) AS comptes,
+  round_even(100.0 * count(*) FILTER (WHERE statut_jointure = 'Trouvé') / count(*), 2)::DOUBLE AS taux
+FROM f GROUP BY tenant_id, account_file_id"""
+
+ORPHAN_PARTY_ENTRIES_SQL = f"""
+WITH acc_all AS ({ACCOUNT_LEDGER_EXTRACT_SQL}),
+par_all AS ({PARTY_LEDGER_EXTRACT_SQL}),
+na AS ({NEWEST_IN_FOLDER_SQL.format(folder='gl_compte')}),
+np AS ({NEWEST_IN_FOLDER_SQL.format(folder='gl_tiers')}),
+nd AS ({NEWEST_IN_FOLDER_SQL.format(folder='plan_tiers')}),
+pairs AS (
+  SELECT na.tenant_id, na.file_id AS account_file_id, np.file_id AS party_file_id
+  FROM na JOIN np USING (tenant_id) WHERE tenant_id IN (SELECT tenant_id FROM nd)
+)
+SELECT p.tenant_id, p.file_id AS party_file_id, p.row_no, p.compte_tiers, p.centralisateur, p.date, p.code_journal,
+  p.numero_piece, p.libelle_ecriture, p.debit, p.credit
+FROM par_all p JOIN pairs pr ON p.file_id = pr.party_file_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM acc_all a WHERE a.file_id = pr.account_file_id AND a.compte = p.centralisateur AND a.date = p.date
+    AND a.code_journal = p.code_journal AND a.numero_piece = p.numero_piece AND a.libelle_ecriture = p.libelle_ecriture
+)"""
+
+BATCH_PERIOD_SQL = f"""
+WITH f AS ({LEDGER_FUSION_SQL}),
+firsts AS (SELECT batch_id, arg_min(periode, row_no) AS p FROM f GROUP BY batch_id)
+SELECT batch_id, CASE WHEN regexp_full_match(p, '[0-9]{{6}}') THEN p ELSE {RUN_MONTH} END AS periode,
+  NOT regexp_full_match(p, '[0-9]{{6}}') AS defaulted
+FROM firsts"""
+
+TENANT_MATCH_RATES_SQL = f"""
+WITH f AS ({LEDGER_FUSION_SQL}),
+bp AS ({BATCH_PERIOD_SQL})
+SELECT f.tenant_id, bp.periode, count(DISTINCT f.batch_id) AS lots, count(*) AS total,
+  count(*) FILTER (WHERE statut_jointure = 'Trouvé') AS trouves,
+  round_even(100.0 * count(*) FILTER (WHERE statut_jointure = 'Trouvé') / count(*), 2)::DOUBLE AS taux
+FROM f JOIN bp USING (batch_id) GROUP BY f.tenant_id, bp.periode"""
+
+LATEST_LEDGER_PAIR_SQL = f"""
+WITH na AS ({NEWEST_IN_FOLDER_SQL.format(folder='gl_compte')}),
+np AS ({NEWEST_IN_FOLDER_SQL.format(folder='gl_tiers')}),
+readable AS (SELECT DISTINCT file_id FROM workbook_cells),
+pairs AS (
+  SELECT coalesce(na.tenant_id, np.tenant_id) AS tenant_id, na.file_id AS account_file_id, np.file_id AS party_file_id
+  FROM na FULL OUTER JOIN np USING (tenant_id)
+)
+SELECT tenant_id, account_file_id, party_file_id, CASE
+  WHEN account_file_id IS NULL OR party_file_id IS NULL THEN 'SKIPPED'
+  WHEN account_file_id NOT IN (SELECT file_id FROM readable) OR party_file_id NOT IN (SELECT file_id FROM readable) THEN 'ERROR'
+  ELSE 'SUCCESS' END AS status
+FROM pairs"""
+
+
+STATEMENTS = {
+    "grid_ledger_fusion": GRID_LEDGER_FUSION_SQL,
+    "fusion_match_stats": FUSION_MATCH_STATS_SQL,
+    "orphan_party_entries": ORPHAN_PARTY_ENTRIES_SQL,
+    "batch_period": BATCH_PERIOD_SQL,
+    "tenant_match_rates": TENANT_MATCH_RATES_SQL,
+    "latest_ledger_pair": LATEST_LEDGER_PAIR_SQL,
+}
