@@ -121,6 +121,10 @@ SELECT tenant_id, account_file_id, party_file_id, CASE
   ELSE 'SUCCESS' END AS status
 FROM pairs"""
 
+# Flattening the account-grouped fused ledger gives back the delivery fusion,
+# whose account label and period are already the group's.
+NESTED_LEDGER_FLATTEN_SQL = LEDGER_FUSION_SQL
+
 
 STATEMENTS = {
     "grid_ledger_fusion": GRID_LEDGER_FUSION_SQL,
@@ -129,4 +133,5 @@ STATEMENTS = {
     "batch_period": BATCH_PERIOD_SQL,
     "tenant_match_rates": TENANT_MATCH_RATES_SQL,
     "latest_ledger_pair": LATEST_LEDGER_PAIR_SQL,
+    "nested_ledger_flatten": NESTED_LEDGER_FLATTEN_SQL,
 }

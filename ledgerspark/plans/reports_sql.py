@@ -504,11 +504,21 @@ SELECT tenant_id, file_id, 'nature' AS axe, nature_compte AS libelle, count(*) A
 UNION ALL SELECT tenant_id, file_id, 'classe', classe, count(*) FROM c GROUP BY ALL
 UNION ALL SELECT tenant_id, file_id, 'type', type, count(*) FROM c GROUP BY ALL"""
 
+# Census of the nested account export: sections owning entries, entries,
+# entries with a non-zero debit, and the sorted distinct accounts per file.
+EXPORT_CENSUS_SQL = f"""
+WITH e AS ({ACCOUNT_LEDGER_EXTRACT_SQL}),
+s AS ({SECTIONS} SELECT file_id, count(*) AS sections FROM counts WHERE n > 0 GROUP BY file_id)
+SELECT e.tenant_id, e.file_id, any_value(s.sections) AS sections, count(*) AS ecritures,
+  count(*) FILTER (WHERE e.debit <> 0) AS debits_non_nuls, list_sort(list_distinct(list(e.numero_compte))) AS comptes
+FROM e JOIN s USING (file_id) GROUP BY e.tenant_id, e.file_id"""
+
 STATS_STATEMENTS = {
     "account_ledger_stats": ACCOUNT_LEDGER_STATS_SQL,
     "journal_list_stats": JOURNAL_LIST_STATS_SQL,
     "chart_type_counts": CHART_TYPE_COUNTS_SQL,
     "chart_distribution": CHART_DISTRIBUTION_SQL,
+    "export_census": EXPORT_CENSUS_SQL,
 }
 
 
