@@ -513,12 +513,74 @@ SELECT e.tenant_id, e.file_id, any_value(s.sections) AS sections, count(*) AS ec
   count(*) FILTER (WHERE e.debit <> 0) AS debits_non_nuls, list_sort(list_distinct(list(e.numero_compte))) AS comptes
 FROM e JOIN s USING (file_id) GROUP BY e.tenant_id, e.file_id"""
 
+# The two ledger folders; the other two report folders are lists.
+LEDGERS = "('gl_compte', 'gl_tiers')"
+
+# One metadata row per print report, each value from its kind's rule or its default.
+REPORT_METADATA_SQL = f"""
+WITH mf AS (
+  SELECT f.file_id, f.tenant_id, d.folder, d.file_type FROM workbook_files f
+  JOIN drop_folders d ON d.folder = string_split(f.path, '/')[-2]
+  WHERE f.batch_id IS NULL AND d.folder IN ('gl_compte', 'gl_tiers', 'code_journal', 'plan_comptable')
+    AND f.file_id IN (SELECT file_id FROM workbook_cells)
+),
+g AS (
+  SELECT c.file_id, c.row_no, c.cells, c.kinds, mf.folder, {trim('c.cells[1]')} AS c0
+  FROM workbook_cells c JOIN mf USING (file_id) WHERE c.row_no <= 10
+),
+ent AS (
+  SELECT file_id, arg_min(c0, row_no) AS entite FROM g
+  WHERE row_no < 10 AND c0 <> '' AND CASE
+    WHEN folder IN {LEDGERS} THEN NOT contains(c0, 'Date') AND NOT contains(c0, 'Impression') AND NOT contains(c0, '©')
+    WHEN folder = 'code_journal' THEN NOT starts_with(c0, '©') AND NOT contains(c0, 'Code') AND length(c0) < 50
+    ELSE NOT contains(c0, '©') AND NOT contains(c0, 'Type') AND length(c0) < 50 END
+  GROUP BY file_id
+),
+pos AS (
+  SELECT file_id, row_no,
+    list_position(list_transform(cells, lambda x: contains(coalesce(x, ''), 'Période du')), true) AS p
+  FROM g WHERE row_no < 10 AND folder IN {LEDGERS}
+),
+target AS (
+  SELECT pos.file_id, pos.row_no, {trim('n.cells[pos.p + 1]')} AS t, n.kinds[pos.p + 1] AS k
+  FROM pos JOIN g n ON n.file_id = pos.file_id AND n.row_no = pos.row_no + 1
+  WHERE pos.p IS NOT NULL AND pos.p > 0
+),
+found AS (
+  SELECT file_id, row_no,
+    CASE WHEN k = 'd' AND t <> '' THEN substr(t, 1, 4) || substr(t, 6, 2)
+         ELSE (CASE WHEN length(regexp_extract(t, '{PERIOD_RE}', 3)) = 2 THEN '20' ELSE '' END)
+              || regexp_extract(t, '{PERIOD_RE}', 3) || regexp_extract(t, '{PERIOD_RE}', 2) END AS periode,
+    CASE WHEN k = 'd' AND t <> '' THEN concat_ws('/', substr(t, 9, 2), substr(t, 6, 2), substr(t, 1, 4)) ELSE t END AS date_gl
+  FROM target WHERE (k = 'd' AND t <> '') OR regexp_matches(t, '{PERIOD_RE}')
+),
+per AS (SELECT file_id, arg_max(periode, row_no) AS periode, arg_max(date_gl, row_no) AS date_gl FROM found GROUP BY file_id),
+ppos AS (
+  SELECT file_id, row_no, folder, cells, kinds,
+    list_position(list_transform(cells, lambda x: contains(coalesce(x, ''), 'Date de tirage')), true) AS p
+  FROM g WHERE row_no < 10 AND folder NOT IN {LEDGERS}
+),
+pt AS (SELECT file_id, row_no, folder, {trim('cells[p + 2]')} AS t, kinds[p + 2] AS k FROM ppos WHERE p IS NOT NULL AND p > 0),
+pd AS (
+  SELECT file_id, arg_max(CASE WHEN folder = 'plan_comptable' AND k = 'd'
+                               THEN concat_ws('/', substr(t, 9, 2), substr(t, 6, 2), substr(t, 1, 4)) ELSE t END, row_no) AS date_tirage
+  FROM pt WHERE t <> '' GROUP BY file_id
+)
+SELECT mf.tenant_id, mf.file_id, mf.file_type, coalesce(ent.entite, 'ENVOL') AS entite,
+  CASE WHEN mf.folder IN {LEDGERS} THEN coalesce(per.periode, '202412') END AS periode,
+  CASE WHEN mf.folder IN {LEDGERS} THEN coalesce(per.date_gl, '31/12/2024') END AS date_gl,
+  CASE WHEN mf.folder NOT IN {LEDGERS} THEN coalesce(pd.date_tirage, {RUN_DATE}) END AS date_tirage,
+  ent.entite IS NULL OR (mf.folder IN {LEDGERS} AND per.file_id IS NULL)
+    OR (mf.folder NOT IN {LEDGERS} AND pd.file_id IS NULL) AS defaulted
+FROM mf LEFT JOIN ent USING (file_id) LEFT JOIN per USING (file_id) LEFT JOIN pd USING (file_id)"""
+
 STATS_STATEMENTS = {
     "account_ledger_stats": ACCOUNT_LEDGER_STATS_SQL,
     "journal_list_stats": JOURNAL_LIST_STATS_SQL,
     "chart_type_counts": CHART_TYPE_COUNTS_SQL,
     "chart_distribution": CHART_DISTRIBUTION_SQL,
     "export_census": EXPORT_CENSUS_SQL,
+    "report_metadata": REPORT_METADATA_SQL,
 }
 
 
