@@ -86,10 +86,13 @@ def with_period(grid: DataFrame, period_default: str, date_default: str) -> Data
     first 'Période du' cell of rows 0-9; the last row that succeeds wins.
     A datetime cell is accepted."""
     pos = _first_cell_containing(F.col("cells"), PERIOD_MARK)
+    # Only rows 1-10 can hold the value, so only their cells are carried up
+    # one row; the other rows of the sheet carry nulls instead of a copy.
+    head = F.col("row_no") <= 10
     g = (
         grid.withColumn("_pos", pos)
-        .withColumn("_nc", F.lead("cells").over(by_file()))
-        .withColumn("_nk", F.lead("kinds").over(by_file()))
+        .withColumn("_nc", F.lead(F.when(head, F.col("cells"))).over(by_file()))
+        .withColumn("_nk", F.lead(F.when(head, F.col("kinds"))).over(by_file()))
         .withColumn("_nr", F.lead("row_no").over(by_file()))
     )
     target = C.clean_text(F.get(F.col("_nc"), F.col("_pos")))

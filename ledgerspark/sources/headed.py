@@ -1,8 +1,9 @@
 """Headed tables: sheets whose first row names the columns.
 
-Values are always read as text, so '001' stays '001'. The header is spread to
-the rows of its file with a window over the grid's ``file_id`` partitioning,
-so no extra shuffle or join with a header table is needed.
+Values are always read as text, so '001' stays '001'. What the header tells
+(column positions) is spread to the rows of its file with a window over the
+grid's ``file_id`` partitioning, so no extra shuffle or join with a header
+table is needed.
 """
 
 from __future__ import annotations
@@ -17,12 +18,6 @@ def _whole_file() -> Window:
     return Window.partitionBy("file_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def with_header(grid: DataFrame) -> DataFrame:
-    """Data rows (after row 0) with their file's cleaned row-0 ``header``."""
-    header = F.first(F.when(F.col("row_no") == 0, clean_cells(F.col("cells"))), ignorenulls=True).over(_whole_file())
-    return grid.withColumn("header", header).filter(F.col("row_no") > 0)
-
-
 def non_blank_row(cells: Column) -> Column:
     return F.exists(cells, lambda x: clean_text(x) != "")
 
@@ -65,14 +60,18 @@ def headed_cells(grid: DataFrame) -> DataFrame:
     """One row per (data row, named column): the long form of a headed sheet.
 
     Blank names are skipped and a repeated name keeps its first position.
+    The named positions are found once, on row 0, and carried to the file's
+    rows by the window over the grid's ``file_id`` partitioning.
     """
-    rows = with_header(grid).filter(non_blank_row(F.col("cells")))
+    names = clean_cells(F.col("cells"))
     named = F.filter(
-        F.transform(F.col("header"), lambda name, i: F.struct(name.alias("colonne"), i.alias("pos"))),
-        lambda s: (s["colonne"] != "") & (F.array_position(F.col("header"), s["colonne"]) == s["pos"] + 1),
+        F.transform(names, lambda name, i: F.struct(name.alias("colonne"), i.alias("pos"))),
+        lambda s: (s["colonne"] != "") & (F.array_position(names, s["colonne"]) == s["pos"] + 1),
     )
+    found = F.first(F.when(F.col("row_no") == 0, named), ignorenulls=True).over(_whole_file())
+    rows = grid.withColumn("_named", found).filter((F.col("row_no") > 0) & non_blank_row(F.col("cells")))
     values = F.transform(
-        named, lambda s: F.struct(s["colonne"].alias("colonne"), clean_text(F.get(F.col("cells"), s["pos"])).alias("valeur"))
+        "_named", lambda s: F.struct(s["colonne"].alias("colonne"), clean_text(F.get(F.col("cells"), s["pos"])).alias("valeur"))
     )
     return rows.select("file_id", "row_no", F.inline(values))
 
