@@ -40,7 +40,23 @@ def newest_pairs(t: Tables) -> DataFrame:
     return accounts.join(parties, "tenant_id").join(directories, "tenant_id", "left_semi")
 
 
+def _newest_sheets(t: Tables) -> Tables:
+    """``t`` with the grids cut down to the sheets a fusion of the newest
+    ledgers reads: both ledgers of each pair and the tenant's directory."""
+    pairs = newest_pairs(t)
+    directories = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED").select(
+        F.col("directory_file_id").alias("file_id")
+    )
+    needed = (
+        pairs.select(F.col("account_file_id").alias("file_id"))
+        .unionByName(pairs.select(F.col("party_file_id").alias("file_id")))
+        .unionByName(directories)
+    )
+    return t.with_cells_of(needed, "newest-sheets")
+
+
 def _grid_sides(t: Tables) -> tuple[DataFrame, DataFrame]:
+    t = _newest_sheets(t)
     pairs = newest_pairs(t)
     accounts = R.account_entries(
         PR.parsed_account_ledgers(t, only=pairs.select(F.col("account_file_id").alias("file_id")))

@@ -40,6 +40,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_shared_root(spark: SparkSession) -> bool:
+    """Whether a shared folder for written intermediates is configured."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

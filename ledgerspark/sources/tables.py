@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.session import has_shared_root, materialize
+
 COLUMNS = {
     "workbook_cells": ["tenant_id", "file_id", "row_no", "cells", "kinds"],
     "workbook_files": ["file_id", "tenant_id", "batch_id", "path", "mtime", "length"],
@@ -55,6 +57,22 @@ class Tables:
         view._read = self._read
         return view
 
+    def with_cells_of(self, file_ids: DataFrame, name: str) -> "Tables":
+        """The same tables with the grids cut down to the files that
+        ``file_ids`` lists (column ``file_id``).
+
+        The cut is read from ``workbook_cells`` in one scan and written under
+        the shared folder, so a job that parses several kinds of sheet reads
+        the whole grid table once and then only those sheets. Without a
+        shared folder the cut stays a lazy semi-join.
+        """
+        subset = self.cells.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
+        if has_shared_root(self.spark):
+            subset = materialize(subset, name)
+        view = Tables(self.spark, self.root, self._files)
+        view._read = {**self._read, "workbook_cells": subset}
+        return view
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLUMNS:
             return self._table(name)
