@@ -142,8 +142,18 @@ def flat_party_rows(cells: DataFrame, party_files: DataFrame) -> DataFrame:
     )
 
 
+def paired_sheets(t: Tables, pairs: DataFrame, name: str) -> Tables:
+    """``t`` with the grids cut down to both ledgers of each pair
+    (``account_file_id``, ``party_file_id``)."""
+    needed = pairs.select(F.col("account_file_id").alias("file_id")).unionByName(
+        pairs.select(F.col("party_file_id").alias("file_id"))
+    )
+    return t.with_cells_of(needed, name)
+
+
 def fuse_deliveries(t: Tables) -> DataFrame:
     pairs = delivered_pairs(t.files)
+    t = paired_sheets(t, pairs, "delivered-ledgers")
     accounts = flat_account_rows(t.cells, pairs)
     parties = flat_party_rows(t.cells, pairs)
     fused = FU.fuse(
