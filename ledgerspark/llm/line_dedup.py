@@ -1,12 +1,19 @@
 """Find lines that repeat, or nearly repeat, a line elsewhere in the corpus.
 
-Equal lines are found by a 128-bit hash. Longer lines that differ in at most
-``max_edits`` characters are found by a segment join: a line is split into one
-segment more than the edits allowed, so one segment of it occurs unchanged in any
-line that near. Each line's segments are the index; the substrings at which
-another line could hold them, given both lengths, are the probes. Pairs that
-meet are verified by edit distance within a band. Only DataFrame operations are
-used, and text is shuffled for candidates alone.
+Equal lines are found by a 128-bit hash. Longer lines one edit apart are found
+by a segment join: a line is split into one segment more than the edits allowed,
+so one of its two halves occurs unchanged in any line that near. Each line's
+segments are the index; the substrings at which a longer line could hold them
+are the probes. Only lines that share a segment go on.
+
+Many lines may share a segment without being near each other, such as a form
+letter with another name in each copy. So lines that share one are not paired
+with each other. They are keyed again, by all their text but one of ``WINDOWS``
+windows, and what is left by that window's text without one character. Lines
+that still agree are linked to one of their number, and each link is verified by
+edit distance within a band. The rows at each step grow in proportion to the
+lines. Only DataFrame operations are used, and text is shuffled for
+candidates alone.
 
 Of each class of repeated lines the first is kept: that of the smallest document
 id, and there the first line.
@@ -21,34 +28,29 @@ from ledgerspark.llm.common import let
 from ledgerspark.llm.components import connected_components
 from ledgerspark.session import materialize
 
-#: Shorter segments are common to many unrelated lines; lines without room for longer ones are compared as wholes.
-SEGMENT_CHARS = 20
+#: Shorter lines are compared as wholes: their halves are common to many unrelated lines.
+MIN_CHARS = 40
+#: Parts of a line to which an edit is narrowed down before single characters are tried.
+WINDOWS = 16
 
 
-def _segment(size: Column, k: int, parts: int) -> tuple[Column, Column]:
+def _segment(size: Column, k: Column | int, parts: int) -> tuple[Column, Column]:
     """Start and length of part ``k`` of a line of ``size`` characters."""
     short, longer = F.floor(size / parts).cast("int"), size % parts
     earlier_longer = F.greatest(F.lit(0), longer - (parts - k))
     return short * k + earlier_longer, short + F.when(longer >= parts - k, 1).otherwise(0)
 
 
-def segment_keys(line: Column, max_edits: int) -> tuple[Column, Column]:
-    """Hashes of the line's own segments, and of those that lines of its length or
-    up to ``max_edits`` shorter may have in common with it."""
-    parts, size = max_edits + 1, F.length(line)
-
-    def key(start: Column, length: Column, whole: Column, k: int) -> Column:
-        return F.xxhash64(F.substring(line, start + 1, length), whole, F.lit(k))
-
-    own = [key(*_segment(size, k, parts), size, k) for k in range(parts)]
-    probes = []
-    for shorter in range(max_edits + 1):
-        for k in range(parts):
-            start, length = _segment(size - shorter, k, parts)
-            # Before this segment lie at most k edits, behind it at most the rest.
-            for shift in range(max(-k, shorter - (max_edits - k)), min(k, shorter + (max_edits - k)) + 1):
-                probes.append(key(start + shift, length, size - shorter, k))
-    return F.array(*own), F.array(*probes)
+def segment_keys(line: Column) -> Column:
+    """Hashes of the line's halves, and of the halves that a line shorter by one
+    character would have in common with it."""
+    keys = []
+    for shorter in (0, 1):
+        size = F.length(line) - shorter
+        for k in (0, 1):
+            start, length = _segment(size, k, 2)
+            keys.append(F.xxhash64(F.substring(line, start + k * shorter + 1, length), size, F.lit(k)))
+    return F.array(*keys)
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -57,20 +59,48 @@ def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     return rows.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
-def _near_lines(docs: DataFrame, classes: DataFrame, max_edits: int, id: str, text: str) -> DataFrame:
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key another line has too."""
+    common = rows.groupBy(key).agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
+    return rows.join(common.select(key), key, "left_semi")
+
+
+def near_links(texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the distinct lines of ``texts`` (``hash, line``) that
+    connect all lines one edit apart.
+
+    ``longer`` is 1 where a line is compared with those one character shorter:
+    the shorter line's windows then apply.
+    """
+    rows = texts.select("hash", "line", F.explode(F.array(F.lit(0), F.lit(1))).alias("longer"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(WINDOWS - 1))).alias("window"), (F.length("line") - F.col("longer")).alias("size"))
+    start, length = _segment(F.col("size"), F.col("window"), WINDOWS)
+    rows = rows.withColumns({"start": start, "length": length + F.col("longer")})
+    after = F.substring("line", F.col("start") + F.col("length") + 1, F.length("line"))
+    outside = F.xxhash64(F.substring("line", F.lit(1), F.col("start")), after, "size", "window")
+    rows = rows.select("hash", "longer", outside.alias("outside"), F.substring("line", F.col("start") + 1, F.col("length")).alias("inside"))
+    near = materialize(_shared(rows, "outside"), "line-windows")
+    without_one = F.transform(
+        F.sequence(F.lit(1), F.length("inside")),
+        lambda p: F.xxhash64("outside", F.concat(F.substring("inside", F.lit(1), p - 1), F.substring("inside", p + 1, F.length("inside"))), F.when(F.col("longer") == 0, p).otherwise(0)),
+    )
+    cut = near.select("hash", "longer", F.explode(without_one).alias("key"))
+    same_size = cut.where("longer = 0").drop("longer")
+    stars = same_size.join(same_size.groupBy("key").agg(F.min("hash").alias("a")), "key").where("a <> hash").select("a", F.col("hash").alias("b"))
+    whole = near.where("longer = 0").select(F.col("hash").alias("a"), F.xxhash64("outside", "inside", F.lit(0)).alias("key"))
+    return stars.union(whole.join(cut.where("longer = 1"), "key").select("a", "hash")).distinct()
+
+
+def _near_lines(docs: DataFrame, classes: DataFrame, id: str, text: str) -> DataFrame:
     """``node, component`` (hashes) for lines with another one near them."""
-    index = classes.select(F.explode("own").alias("key"), F.col("hash").alias("a"))
-    probes = classes.select(F.explode("probes").alias("key"), F.col("hash").alias("b"))
-    pairs = index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = materialize(pairs, "line-pairs")
-    wanted = materialize(pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct(), "line-candidates")
+    wanted = materialize(_shared(classes.select("hash", F.explode("keys").alias("key")), "key").select("hash").distinct(), "line-candidates")
     texts = materialize(_lines(docs, id, text).join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line")), "candidate-texts")
     of = lambda side: texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}"))
-    near = pairs.join(of("a"), "a").join(of("b"), "b").where(F.levenshtein("line_a", "line_b", max_edits) >= 0)
+    near = near_links(texts).join(of("a"), "a").join(of("b"), "b").where(F.levenshtein("line_a", "line_b", 1) >= 0)
     return connected_components(near.select("a", "b"))
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per distinct document of ``docs``: ``doc_id``, ``text_hash``,
     ``n_lines`` (lines with a word) and ``repeats``, an array of ``line`` (from 0),
     ``first_doc`` and ``first_line``: each line to drop and the line that stays.
@@ -78,15 +108,12 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, id: str = "doc_id", text
     Documents without such lines (null or empty text) have no row. Rows repeated
     with the same id and text are one document. A null id counts as smallest.
     """
-    min_chars = SEGMENT_CHARS * (max_edits + 1)
-    own, probes = segment_keys(F.col("line"), max_edits)
-    keyed = F.when(F.length("line") >= min_chars, own), F.when(F.length("line") >= min_chars, probes)
-    lines = materialize(
-        _lines(docs, id, text).select("doc_id", "text_hash", "line_no", "hash", F.xxhash64(F.lit(1), "line").alias("second"), keyed[0].alias("own"), keyed[1].alias("probes")), "lines"
-    )
+    keys = F.when(F.length("line") >= MIN_CHARS, segment_keys(F.col("line")))
+    second = F.xxhash64(F.lit(1), "line")
+    lines = materialize(_lines(docs, id, text).select("doc_id", "text_hash", "line_no", "hash", second.alias("second"), keys.alias("keys")), "lines")
     place = F.struct("doc_id", "text_hash", "line_no")
-    classes = materialize(lines.groupBy("hash", "second").agg(F.min(place).alias("first"), F.any_value("own").alias("own"), F.any_value("probes").alias("probes")), "line-classes")
-    near = _near_lines(docs, classes.where("own is not null"), max_edits, id, text)
+    classes = materialize(lines.groupBy("hash", "second").agg(F.min(place).alias("first"), F.any_value("keys").alias("keys")), "line-classes")
+    near = _near_lines(docs, classes.where("keys is not null"), id, text)
     joined = classes.select("hash", "first").join(near.withColumnRenamed("node", "hash"), "hash")
     kept = joined.groupBy("component").agg(F.min("first").alias("kept"))
     kept = materialize(joined.join(kept, "component").groupBy("hash").agg(F.min("kept").alias("kept")), "near-lines")
@@ -98,13 +125,13 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, id: str = "doc_id", text
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds.
 
     Documents that lose every line with a word are dropped: all they said
     stands elsewhere. Other documents, blank lines and all other columns stay.
     """
-    found = repeated_lines(docs, max_edits, id, text).where(F.size("repeats") > 0)
+    found = repeated_lines(docs, id, text).where(F.size("repeats") > 0)
     found = found.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("repeats.line").alias("_drop"), (F.size("repeats") == F.col("n_lines")).alias("_empty"))
     match = docs[id].eqNullSafe(found["_doc"]) & (F.xxhash64(docs[text]) == found["_hash"])
     left = let(

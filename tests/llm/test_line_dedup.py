@@ -1,8 +1,6 @@
 import itertools
 import random
 
-import pytest
-
 from ledgerspark.llm import line_dedup
 from tests.llm.rows import documents, empty_frame, odd_documents, odd_frame, prose
 
@@ -25,21 +23,26 @@ def edited(line, edits, rng):
     return line
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_near_lines_match_all_pairs(spark, max_edits):
+def test_near_lines_match_all_pairs(spark):
     rng = random.Random(3)
-    base = ["".join(rng.choices(LETTERS, k=rng.randint(62, 90))) for _ in range(30)]
+    base = ["".join(rng.choices(LETTERS, k=rng.choice([38, 39, 40, 41, 63, 64, 65, 90]))) for _ in range(60)]
     lines = base + [edited(x, rng.randint(0, 3), rng) for x in base for _ in range(2)]
     rng.shuffle(lines)
     group = list(range(len(lines)))
     for a, b in itertools.combinations(range(len(lines)), 2):
-        if abs(len(lines[a]) - len(lines[b])) <= max_edits and distance(lines[a], lines[b]) <= max_edits:
+        if min(len(lines[a]), len(lines[b])) >= 40 and abs(len(lines[a]) - len(lines[b])) <= 1 and distance(lines[a], lines[b]) <= 1 or lines[a] == lines[b]:
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    found = {r.doc_id: r.repeats[0].first_doc if r.repeats else r.doc_id for r in line_dedup.repeated_lines(documents(spark, list(enumerate(lines))), max_edits).collect()}
+    found = {r.doc_id: r.repeats[0].first_doc if r.repeats else r.doc_id for r in line_dedup.repeated_lines(documents(spark, list(enumerate(lines)))).collect()}
     assert found == dict(enumerate(group))
 
 
+def test_form_letters_are_not_paired_with_each_other(spark):
+    lines = [(k, f"Dear customer, your parcel number {k:06d} has been sent to the address that you gave us.") for k in range(0, 300_000, 1001)]
+    texts = documents(spark, [*lines, (1, lines[0][1].replace("000000", "000009"))]).selectExpr("doc_id as hash", "text as line")
+    assert {(r.a, r.b) for r in line_dedup.near_links(texts).collect()} == {(0, 1), (1, 9009)}
+
+
 def test_first_line_stays_and_the_rest_goes(spark):
     note = "All material on this site may be used freely for teaching."
     docs = documents(spark, [(3, f"{note}\nthird"), (1, f"first\n\n{note}\nfirst"), (2, note), (4, f"x\n{note[:-1]}!\n ")])
