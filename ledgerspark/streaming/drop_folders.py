@@ -8,7 +8,7 @@ wrote instead of appending twice, and a restart from the checkpoint neither
 loses nor repeats a file. Party ledgers that arrive before any directory of
 their tenant wait in the outcomes table and are processed once one arrives.
 After each micro-batch the fused ledger of every tenant that received a
-ledger or a directory is recomputed and replaces that tenant's partition.
+ledger or a directory is recomputed; readers see each tenant's latest one.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ class DropFolderPipeline:
         candidates = reports_new.unionByName(pending).dropDuplicates(["file_id"])
 
         outcomes = self._judge(candidates, dirs, routes)
-        outcomes = outcomes.join(F.broadcast(waiting.withColumn("_was_waiting", F.lit(True))), "file_id", "left")
+        outcomes = outcomes.join(waiting.withColumn("_was_waiting", F.lit(True)), "file_id", "left")
         outcomes = outcomes.withColumn("waited", F.col("waited") | F.coalesce(F.col("_was_waiting"), F.lit(False))).drop(
             "_was_waiting"
         )
@@ -106,7 +106,7 @@ class DropFolderPipeline:
             outcomes.unpersist()
 
         changed = this_batch.transform(L.drop_workbooks).filter(F.col("folder").isin(*FUSION_FOLDERS)).select("tenant_id")
-        self._refresh_fusion(view, changed)
+        self.refresh_fusion(view, changed, batch_id)
 
     def _judge(self, candidates: DataFrame, dirs: DataFrame, routes: DataFrame) -> DataFrame:
         """Status and directory of each candidate report."""
@@ -116,12 +116,14 @@ class DropFolderPipeline:
         # The directory used is the newest one listed no later than the later
         # of the ledger's arrival and the tenant's first directory.
         bound = F.greatest(F.col("mtime"), F.col("first_dir_mtime"))
-        joined = parties.join(dirs, "tenant_id", "left").filter(F.col("dir_mtime").isNull() | (F.col("dir_mtime") <= bound))
-        ref = L.latest_by(
-            joined, ["file_id"], [F.col("dir_mtime").desc_nulls_last(), F.col("dir_path").desc_nulls_last()]
-        ).select(
+        # Ledgers and directories of a tenant in time order, directories first.
+        events = dirs.select("tenant_id", F.col("dir_mtime").alias("at"), F.lit(0).alias("turn"), "dir_path", "dir_id").unionByName(
+            parties.select("tenant_id", bound.alias("at"), F.lit(1).alias("turn"), "file_id", "mtime", "first_dir_mtime"), allowMissingColumns=True
+        )
+        so_far = Window.partitionBy("tenant_id").orderBy("at", "turn", "dir_path").rowsBetween(Window.unboundedPreceding, 0)
+        ref = events.withColumn("reference_file_id", F.last("dir_id", ignorenulls=True).over(so_far)).filter(F.col("turn") == 1).select(
             "file_id",
-            F.col("dir_id").alias("reference_file_id"),
+            "reference_file_id",
             (F.col("first_dir_mtime").isNull() | (F.col("first_dir_mtime") > F.col("mtime"))).alias("waited"),
         )
         grid_files = candidates.select("file_id")
@@ -187,18 +189,17 @@ class DropFolderPipeline:
             out = out.unionByName(c)
         return out
 
-    def _refresh_fusion(self, view: Tables, changed_tenants: DataFrame) -> None:
-        """Recompute the fused ledger of tenants whose inputs changed and
-        replace their partitions (dynamic overwrite touches only those)."""
+    def refresh_fusion(self, view: Tables, changed_tenants: DataFrame, batch_id: int) -> None:
+        """Recompute the fused ledger of tenants whose inputs changed.
+
+        The rows and the list of tenants are written under the micro-batch
+        id, so a tenant whose new result is empty has no rows afterwards.
+        """
         tenants = changed_tenants.distinct()
         scoped = view.with_files(view.files.join(tenants, "tenant_id", "left_semi"))
-        fused = PF.fuse_newest(scoped)
-        (
-            fused.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tenant_id")
-            .parquet(self._path("fused"))
-        )
+        PF.fuse_newest(scoped).write.mode("overwrite").parquet(self._path("fused", batch_id))
+        # Written last: readers switch to this batch once its rows are there.
+        tenants.write.mode("overwrite").parquet(self._path("refreshed", batch_id))
 
     # -- results
 
@@ -227,14 +228,10 @@ class DropFolderPipeline:
         )
 
     def fused(self) -> DataFrame:
-        spark = self.tables.spark
-        try:
-            df = spark.read.parquet(self._path("fused"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return spark.createDataFrame([], "tenant_id string")
-            raise
-        return df.select("tenant_id", *[c for c in df.columns if c != "tenant_id"])
+        """Each tenant's fused ledger as of its latest refresh."""
+        latest = self._read("refreshed", "tenant_id string").groupBy("tenant_id").agg(F.max("batch").alias("batch"))
+        schema = ", ".join(f"{name} {kind}" for name, kind in PF.fuse_newest(self.tables).dtypes)
+        return self._read("fused", schema).join(latest, ["tenant_id", "batch"]).drop("batch")
 
 
 def start(
