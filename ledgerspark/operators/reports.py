@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import cleaning as C
 
-DEFAULT_ENTITY = "ENVOL"
+DEFAULT_ENTITY = "ENTREPRISE"
 DEFAULT_PERIOD = "202412"
 DEFAULT_REPORT_DATE = "31/12/2024"
 

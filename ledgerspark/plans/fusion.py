@@ -52,7 +52,7 @@ def _newest_sheets(t: Tables) -> Tables:
         .unionByName(pairs.select(F.col("party_file_id").alias("file_id")))
         .unionByName(directories)
     )
-    return t.with_cells_of(needed, "newest-sheets")
+    return t.with_cells_of(needed)
 
 
 def _grid_sides(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -142,18 +142,18 @@ def flat_party_rows(cells: DataFrame, party_files: DataFrame) -> DataFrame:
     )
 
 
-def paired_sheets(t: Tables, pairs: DataFrame, name: str) -> Tables:
+def paired_sheets(t: Tables, pairs: DataFrame) -> Tables:
     """``t`` with the grids cut down to both ledgers of each pair
     (``account_file_id``, ``party_file_id``)."""
     needed = pairs.select(F.col("account_file_id").alias("file_id")).unionByName(
         pairs.select(F.col("party_file_id").alias("file_id"))
     )
-    return t.with_cells_of(needed, name)
+    return t.with_cells_of(needed)
 
 
 def fuse_deliveries(t: Tables) -> DataFrame:
     pairs = delivered_pairs(t.files)
-    t = paired_sheets(t, pairs, "delivered-ledgers")
+    t = paired_sheets(t, pairs)
     accounts = flat_account_rows(t.cells, pairs)
     parties = flat_party_rows(t.cells, pairs)
     fused = FU.fuse(

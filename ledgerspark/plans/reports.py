@@ -374,7 +374,8 @@ def report_metadata(spark: SparkSession, root: str, entity_default: str = R.DEFA
     run_date = run_date or today_dmy()
     routes = t.drop_folders.select("folder", "file_type")
     files = L.drop_files(t.files).filter(F.col("folder").isin(*L.REPORT_FOLDERS)).select("file_id", "folder")
-    grid = R.grid_of(t.cells, files)
+    # Titles and dates stand in rows 0 to 10 of a sheet.
+    grid = R.grid_of(t.cells.filter(F.col("row_no") <= 10), files)
     ledgers = grid.join(files.filter(F.col("folder").isin(L.ACCOUNT_FOLDER, L.PARTY_FOLDER)), "file_id", "left_semi")
     ledgers = R.with_period(R.with_entity(ledgers, R._ledger_entity_ok, entity_default), R.DEFAULT_PERIOD, R.DEFAULT_REPORT_DATE)
     ledger_meta = ledgers.groupBy("tenant_id", "file_id").agg(

@@ -151,7 +151,7 @@ sec AS (
 )
 SELECT s.tenant_id, s.file_id, s.row_no, h.c0 AS numero_compte, h.c2 AS libelle_compte,
   coalesce(per.periode, '202412') AS periode, coalesce(per.date_gl, '31/12/2024') AS date_gl,
-  coalesce(ent.entite, 'ENVOL') AS entite, h.c0 AS compte, {ledger_date('s.c0')} AS date,
+  coalesce(ent.entite, 'ENTREPRISE') AS entite, h.c0 AS compte, {ledger_date('s.c0')} AS date,
   s.c1 AS code_journal, s.c2 AS numero_piece, s.c5 AS libelle_ecriture,
   {ledger_amount('s.c11')} AS debit, {ledger_amount('s.c14')} AS credit, {ledger_amount('s.c17')} AS solde
 FROM sec s JOIN roles h ON h.file_id = s.file_id AND h.row_no = s.b AND h.role = 'header'
@@ -311,7 +311,7 @@ SELECT s.tenant_id, s.file_id, s.row_no, h.c0 AS compte_tiers,
   CASE WHEN d.compte_tiers IS NOT NULL THEN d.intitule_du_tiers ELSE h.c2 END AS intitule_du_tiers,
   CASE WHEN d.compte_tiers IS NOT NULL THEN d.centralisateur ELSE h.c3 END AS centralisateur,
   CASE WHEN d.compte_tiers IS NOT NULL THEN d.periode ELSE coalesce(per.periode, '202412') END AS periode,
-  coalesce(per.date_gl, '31/12/2024') AS date_gl, coalesce(ent.entite, 'ENVOL') AS entite, h.c0 AS compte,
+  coalesce(per.date_gl, '31/12/2024') AS date_gl, coalesce(ent.entite, 'ENTREPRISE') AS entite, h.c0 AS compte,
   {party_date('s.c0', 's.k0')} AS date, s.c1 AS code_journal, s.c2 AS numero_piece, s.c4 AS libelle_ecriture,
   {party_amount('s.c9', 's.k9')} AS debit, {party_amount('s.c11', 's.k11')} AS credit, {party_amount('s.c14', 's.k14')} AS solde
 FROM sec s JOIN roles h ON h.file_id = s.file_id AND h.row_no = s.b AND h.role = 'header'
@@ -374,7 +374,7 @@ rows AS (
 
 JOURNAL_CODE_EXTRACT_SQL = JOURNAL_BASE + f"""
 SELECT r.tenant_id, r.file_id, r.row_no, r.c0 AS code_journal, r.c1 AS intitule_journal, r.c6 AS type,
-  r.c8 AS compte_tresorerie, coalesce(ent.entite, 'ENVOL') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage
+  r.c8 AS compte_tresorerie, coalesce(ent.entite, 'ENTREPRISE') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage
 FROM rows r LEFT JOIN ent USING (file_id) LEFT JOIN pd USING (file_id) WHERE r.status = 'code'"""
 
 JOURNAL_REJECTS_SQL = JOURNAL_BASE + """
@@ -397,7 +397,7 @@ SELECT g.tenant_id, g.file_id, g.row_no, g.c1 AS compte, CASE WHEN g.c0 = '' THE
     WHEN '5' THEN 'Classe 5 - Trésorerie' WHEN '6' THEN 'Classe 6 - Charges'
     WHEN '7' THEN 'Classe 7 - Produits' WHEN '8' THEN 'Classe 8 - Comptes spéciaux'
     WHEN '9' THEN 'Classe 9 - Analytique' ELSE 'Autre' END AS classe,
-  coalesce(ent.entite, 'ENVOL') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage
+  coalesce(ent.entite, 'ENTREPRISE') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage
 FROM g JOIN hdr USING (file_id) LEFT JOIN ent USING (file_id) LEFT JOIN pd USING (file_id)
 WHERE g.row_no >= hdr.h + 3 AND length(g.c1) >= 3"""
 
@@ -483,7 +483,7 @@ ent AS (
   GROUP BY file_id
 ),
 hdr AS (SELECT DISTINCT tenant_id, file_id FROM g WHERE row_no < 15 AND raw0 = 'Code')
-SELECT h.tenant_id, h.file_id, coalesce(ent.entite, 'ENVOL') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage,
+SELECT h.tenant_id, h.file_id, coalesce(ent.entite, 'ENTREPRISE') AS entite, coalesce(pd.date_tirage, {RUN_DATE}) AS date_tirage,
   coalesce(c.n, 0) AS codes, coalesce(r.n, 0) AS ignorees,
   (CASE WHEN ent.entite IS NULL THEN 1 ELSE 0 END) + (CASE WHEN pd.date_tirage IS NULL THEN 1 ELSE 0 END) AS erreurs
 FROM hdr h LEFT JOIN ent USING (file_id) LEFT JOIN pd USING (file_id)
@@ -566,7 +566,7 @@ pd AS (
                                THEN concat_ws('/', substr(t, 9, 2), substr(t, 6, 2), substr(t, 1, 4)) ELSE t END, row_no) AS date_tirage
   FROM pt WHERE t <> '' GROUP BY file_id
 )
-SELECT mf.tenant_id, mf.file_id, mf.file_type, coalesce(ent.entite, 'ENVOL') AS entite,
+SELECT mf.tenant_id, mf.file_id, mf.file_type, coalesce(ent.entite, 'ENTREPRISE') AS entite,
   CASE WHEN mf.folder IN {LEDGERS} THEN coalesce(per.periode, '202412') END AS periode,
   CASE WHEN mf.folder IN {LEDGERS} THEN coalesce(per.date_gl, '31/12/2024') END AS date_gl,
   CASE WHEN mf.folder NOT IN {LEDGERS} THEN coalesce(pd.date_tirage, {RUN_DATE}) END AS date_tirage,

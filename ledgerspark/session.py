@@ -40,27 +40,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Setting: the stored size of the grid table from which a job that parses
-# several kinds of sheet writes the sheets it needs once instead of scanning
-# the whole table for each kind. Below it, scanning again costs less than a
-# write.
-GRID_CUT_MIN_BYTES = "ledgerspark.gridCut.minBytes"
-GRID_CUT_DEFAULT_BYTES = 1 << 30
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder), from its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def has_shared_root(spark: SparkSession) -> bool:
-    """Whether a shared folder for written intermediates is configured."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.session import GRID_CUT_DEFAULT_BYTES, GRID_CUT_MIN_BYTES, has_shared_root, materialize, stored_bytes
-
 COLUMNS = {
     "workbook_cells": ["tenant_id", "file_id", "row_no", "cells", "kinds"],
     "workbook_files": ["file_id", "tenant_id", "batch_id", "path", "mtime", "length"],
@@ -57,30 +55,13 @@ class Tables:
         view._read = self._read
         return view
 
-    def with_cells_of(self, file_ids: DataFrame, name: str) -> "Tables":
+    def with_cells_of(self, file_ids: DataFrame) -> "Tables":
         """The same tables with the grids cut down to the files that
-        ``file_ids`` lists (column ``file_id``).
-
-        When the stored grid table reaches ``ledgerspark.gridCut.minBytes``
-        (1 GiB by default), the cut is read from ``workbook_cells`` in one scan
-        and written under the shared folder, so a job that parses several
-        kinds of sheet reads the whole grid table once and then only those
-        sheets. A smaller table, or no shared folder, keeps the cut a lazy
-        semi-join: scanning a small table again costs less than a write.
-        """
-        subset = self.cells.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
-        if has_shared_root(self.spark) and self._grid_bytes() >= self._cut_min_bytes():
-            subset = materialize(subset, name)
+        ``file_ids`` lists (column ``file_id``)."""
         view = Tables(self.spark, self.root, self._files)
-        view._read = {**self._read, "workbook_cells": subset}
+        view._read = {**self._read, "workbook_cells": self.cells.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")}
         return view
 
-    def _grid_bytes(self) -> int:
-        return stored_bytes(self.spark, f"{self.root.rstrip('/')}/workbook_cells.parquet")
-
-    def _cut_min_bytes(self) -> int:
-        return int(self.spark.conf.get(GRID_CUT_MIN_BYTES, str(GRID_CUT_DEFAULT_BYTES)))
-
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLUMNS:
             return self._table(name)

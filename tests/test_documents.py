@@ -73,32 +73,23 @@ def test_catalog_documents_hold_items_and_statistics(spark, odd):
             assert (doc.entite, doc.date_tirage) == (rows[0].entite, rows[0].date_tirage)
 
 
-def test_flat_workbooks_read_back_as_the_extract(spark, odd, tmp_path):
-    from decimal import Decimal
+def test_written_ledger_outputs_read_back(spark, odd, tmp_path):
+    from ledgerspark.plans import exports
+
+    exports.write_account_ledger_outputs(spark, odd, str(tmp_path / "ledgers"))
+    entries = reports.account_ledger_extract(spark, odd).groupBy("file_id").count().collect()
+    want = {r.file_id: r["count"] for r in entries}
+    flat = spark.read.parquet(str(tmp_path / "ledgers/flat")).groupBy("file_id").count().collect()
+    assert {r.file_id: r["count"] for r in flat} == want
+    nested = spark.read.json(str(tmp_path / "ledgers/json")).selectExpr("file_id", "size(transactions) as n").groupBy("file_id").sum("n").collect()
+    assert {r.file_id: r[1] for r in nested} == want
+    recaps = spark.read.json(str(tmp_path / "ledgers/recaps"))
+    assert recaps.count() == recaps.select("file_id").distinct().count() == reports.account_ledger_recaps(spark, odd).count()
 
+
+def test_written_catalog_documents_read_back(spark, odd, tmp_path):
     from ledgerspark.plans import exports
-    from ledgerspark.sources import workbook as WB
-
-    manifest = exports.flat_workbook_export(spark, odd, str(tmp_path / "export")).collect()
-    entries = defaultdict(list)
-    for r in reports.account_ledger_extract(spark, odd).collect():
-        entries[r.file_id].append(r)
-    # One workbook per source with entries: a header row plus one row per entry.
-    assert {m.file_id: m.rows for m in manifest} == {f: len(rows) + 1 for f, rows in entries.items()}
-    back = defaultdict(list)
-    for r in WB.read_workbooks(spark, str(tmp_path / "export" / "workbooks")).collect():
-        assert r.error is None
-        back[r.path.rsplit("/", 1)[-1].removesuffix(".xlsx")].append(r)
-    assert set(back) == set(entries)
-    columns = [h.lower() for h in exports.FLAT_ACCOUNT_HEADERS]
-    amounts = {"debit", "credit", "solde"}
-    for file_id, rows in back.items():
-        rows = sorted(rows, key=lambda r: r.row_no)
-        assert list(rows[0].cells) == exports.FLAT_ACCOUNT_HEADERS
-        expected = sorted(entries[file_id], key=lambda r: r.row_no)
-        for got, want in zip(rows[1:], expected, strict=True):
-            for c, value in zip(columns, got.cells):
-                if c in amounts:
-                    assert Decimal(value) == want[c]
-                else:
-                    assert (value or "") == (want[c] or "")
+
+    exports.write_catalog_documents(spark, odd, str(tmp_path / "catalog"))
+    read = {r.file_id: len(r["items"]) for r in spark.read.json(str(tmp_path / "catalog")).collect()}
+    assert read == {r.file_id: len(r["items"]) for r in reports.catalog_json_export(spark, odd).collect()}

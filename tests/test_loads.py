@@ -95,17 +95,3 @@ def test_period_replace_refuses_bad_parameters(spark, odd):
         warehouse.period_replace(spark, odd, "cl00100000", "2020-04", "b")
     with pytest.raises(ValueError):
         warehouse.period_replace(spark, odd, "Bad Tenant!", "202004", "b")
-
-
-def test_fusions_equal_whether_or_not_the_sheets_are_written_first(spark, odd):
-    from ledgerspark.session import GRID_CUT_MIN_BYTES
-
-    columns = ["tenant_id", "account_file_id", "row_no", *fusion.FUSED_COLUMNS]
-    in_place = _rows(fusion.grid_ledger_fusion(spark, odd), columns)
-    delivered = _rows(fusion.ledger_fusion(spark, odd), ["batch_id", "row_no", *fusion.FUSED_COLUMNS])
-    spark.conf.set(GRID_CUT_MIN_BYTES, "0")
-    try:
-        assert _rows(fusion.grid_ledger_fusion(spark, odd), columns) == in_place
-        assert _rows(fusion.ledger_fusion(spark, odd), ["batch_id", "row_no", *fusion.FUSED_COLUMNS]) == delivered
-    finally:
-        spark.conf.unset(GRID_CUT_MIN_BYTES)
