@@ -162,6 +162,17 @@ def normalize_party_date(c0: Column, c0_kind: Column, pivot: int = 50) -> Column
     )
 
 
+def due_date(text: Column, text_kind: Column) -> Column:
+    """A due date cell as a date: a datetime cell, or text written dd/MM/yyyy
+    that is a real day; else null."""
+    return F.when(text_kind == "d", F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")).otherwise(full_date(text))
+
+
+def full_date(text: Column) -> Column:
+    """Text written exactly dd/MM/yyyy as a date; null when it is no real day."""
+    return F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
+
+
 def _round_cents(text: Column) -> Column:
     """Exact decimal text rounded half-up to cents; null when not a number."""
     exact = text.try_cast(_EXACT)

@@ -22,7 +22,6 @@ DEFAULT_REPORT_DATE = "31/12/2024"
 HEADER, CLOSER, ENTRY, OTHER = "header", "closer", "entry", "other"
 
 
-
 def by_file() -> Window:
     """Rows of one sheet in sheet order."""
     return Window.partitionBy("file_id").orderBy("row_no")
@@ -42,7 +41,7 @@ PERIOD_RE = r"(\d{2})/(\d{2})/(\d{2,4})"
 
 # Cell positions of each layout (0-based columns of the sheet).
 ACCOUNT_CELLS = (0, 1, 2, 5, 11, 14, 17)
-PARTY_CELLS = (0, 1, 2, 3, 4, 9, 11, 14)
+PARTY_CELLS = (0, 1, 2, 3, 4, 6, 7, 9, 11, 14)
 JOURNAL_CELLS = (0, 1, 6, 8)
 CHART_CELLS = (0, 1, 4, 14)
 
@@ -59,6 +58,13 @@ def with_cells(grid: DataFrame, positions, kinds=()) -> DataFrame:
     return grid.withColumns(cols)
 
 
+def with_head_cells(grid: DataFrame) -> DataFrame:
+    """Keep the cell arrays of rows 0-14 only. Titles, dates and column headers
+    stand there; the other rows go through shuffles with their named cells."""
+    head = F.col("row_no") < 15
+    return grid.withColumns({c: F.when(head, F.col(c)) for c in ("cells", "kinds")})
+
+
 def _first_cell_containing(cells: Column, text: str) -> Column:
     """1-based position of the first cell containing ``text``; 0 when none."""
     return F.array_position(F.transform(cells, lambda x: F.coalesce(x, F.lit("")).contains(text)), True)
@@ -214,9 +220,8 @@ def parse_account_ledger(
     date_default: str = DEFAULT_REPORT_DATE,
 ) -> DataFrame:
     """Classified, sectioned account-ledger rows with report metadata."""
-    g = with_entity(grid, _ledger_entity_ok, entity_default)
-    g = with_period(g, period_default, date_default)
-    return with_sections(classify_account_rows(g))
+    g = with_entity(with_head_cells(classify_account_rows(grid)), _ledger_entity_ok, entity_default)
+    return with_sections(with_period(g, period_default, date_default))
 
 
 def account_entries(parsed: DataFrame) -> DataFrame:
@@ -307,7 +312,7 @@ def classify_party_rows(grid: DataFrame) -> DataFrame:
     key and a name in c2 without 'Total'. closer: key, or 'Total' in c3.
     entry: c0 a datetime cell or exactly six digits.
     """
-    g = with_cells(grid, PARTY_CELLS, kinds=(0, 9, 11, 14))
+    g = with_cells(grid, PARTY_CELLS, kinds=(0, 7, 9, 11, 14))
     c0, c1, c2, c3 = F.col("c0"), F.col("c1"), F.col("c2"), F.col("c3")
     key = (F.col("k0") != "d") & c0.rlike(r"^[0-9A-Z]+$") & (c1 == "")
     role = (
@@ -351,9 +356,8 @@ def parse_party_ledger(
     date_default: str = DEFAULT_REPORT_DATE,
 ) -> DataFrame:
     """Classified, sectioned party-ledger rows with report metadata."""
-    g = with_entity(grid, _ledger_entity_ok, entity_default)
-    g = with_period(g, period_default, date_default)
-    return with_party_sections(classify_party_rows(g))
+    g = with_entity(with_head_cells(classify_party_rows(grid)), _ledger_entity_ok, entity_default)
+    return with_party_sections(with_period(g, period_default, date_default))
 
 
 def party_raw_entries(parsed: DataFrame, pivot: int = 50) -> DataFrame:
@@ -376,19 +380,23 @@ def party_raw_entries(parsed: DataFrame, pivot: int = 50) -> DataFrame:
         C.party_amount(F.col("c9"), F.col("k9")).alias("debit"),
         C.party_amount(F.col("c11"), F.col("k11")).alias("credit"),
         C.party_amount(F.col("c14"), F.col("k14")).alias("solde"),
+        F.col("periode").alias("report_period"),
+        F.col("c6").alias("matching_letters"),
+        C.due_date(F.col("c7"), F.col("k7")).alias("due_date"),
     )
 
 
 UNKNOWN_PARTY_TYPE = "Non défini"
 
 
-def enrich_parties(raw: DataFrame, pairing: DataFrame, directory: DataFrame) -> DataFrame:
+def enrich_parties(raw: DataFrame, pairing: DataFrame, directory: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Attach directory values to party entries.
 
     ``pairing`` maps a ledger ``file_id`` to its ``directory_file_id``;
     ``directory`` has one row per ``(file_id, compte_tiers)``. A hit takes the
     directory's four values, even blank ones; a miss takes 'Non défini', the
-    header's name and control account, and the report period.
+    header's name and control account, and the report period. ``also`` names
+    further columns of ``raw`` to keep.
     """
     d = directory.select(
         F.col("file_id").alias("directory_file_id"),
@@ -423,6 +431,7 @@ def enrich_parties(raw: DataFrame, pairing: DataFrame, directory: DataFrame) ->
         "solde",
         "section_row",
         "directory_file_id",
+        *also,
     )
 
 
@@ -440,10 +449,9 @@ def parse_journal_list(grid: DataFrame, run_date: str, entity_default: str = DEF
     ``status`` is 'code' for an output row, 'legend' or 'missing_label' for a
     reject, and null for rows that are skipped silently.
     """
-    g = with_entity(grid, _journal_entity_ok, entity_default)
+    g = with_entity(with_head_cells(with_cells(grid, JOURNAL_CELLS)), _journal_entity_ok, entity_default)
     g = with_print_date(g, format_datetime=False, default_date=run_date)
     g = g.withColumn("header_row", _header_row(F.get(F.col("cells"), 0) == "Code"))
-    g = with_cells(g, JOURNAL_CELLS)
     code, label = F.col("c0"), F.col("c1")
     is_data = F.col("header_row").isNotNull() & (F.col("row_no") >= F.col("header_row") + 3)
     legend = code.startswith("=") | code.contains("C.L") | code.contains("Som") | code.contains("Rap") | (F.length(code) > 10)
@@ -496,13 +504,12 @@ NO_NATURE = "Aucune"
 
 def parse_chart(grid: DataFrame, run_date: str, entity_default: str = DEFAULT_ENTITY) -> DataFrame:
     """Chart rows with metadata, header row and a ``kept`` flag."""
-    g = with_entity(grid, _chart_entity_ok, entity_default)
+    g = with_entity(with_head_cells(with_cells(grid, CHART_CELLS)), _chart_entity_ok, entity_default)
     g = with_print_date(g, format_datetime=True, default_date=run_date)
     is_header = (F.get(F.col("cells"), 0) == "Type") & F.lower(F.coalesce(F.get(F.col("cells"), 1), F.lit(""))).contains(
         "compte"
     )
     g = g.withColumn("header_row", _header_row(is_header))
-    g = with_cells(g, CHART_CELLS)
     is_data = F.col("header_row").isNotNull() & (F.col("row_no") >= F.col("header_row") + 3)
     return g.withColumn("kept", is_data & (F.length(F.col("c1")) >= 3))
 

@@ -55,20 +55,25 @@ def _newest_sheets(t: Tables) -> Tables:
     return t.with_cells_of(needed)
 
 
-def _grid_sides(t: Tables) -> tuple[DataFrame, DataFrame]:
+def newest_entries(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Entries of each tenant's newest account ledger and of its newest party
+    ledger, both with ``account_file_id`` and ``party_file_id``."""
     t = _newest_sheets(t)
     pairs = newest_pairs(t)
     accounts = R.account_entries(
         PR.parsed_account_ledgers(t, only=pairs.select(F.col("account_file_id").alias("file_id")))
     )
-    accounts = accounts.withColumnRenamed("file_id", "account_file_id").join(
-        pairs.select("account_file_id", "party_file_id"), "account_file_id"
-    )
     parties = PR.party_entries(t, only=pairs.select(F.col("party_file_id").alias("file_id")))
-    parties = parties.withColumnRenamed("file_id", "party_file_id").join(
-        pairs.select("account_file_id", "party_file_id"), "party_file_id"
+    return with_pairs(accounts, parties, pairs)
+
+
+def with_pairs(accounts: DataFrame, parties: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries whose ledgers are in ``pairs``, with both ledgers' ids."""
+    ids = pairs.select("account_file_id", "party_file_id")
+    return (
+        accounts.withColumnRenamed("file_id", "account_file_id").join(ids, "account_file_id"),
+        parties.withColumnRenamed("file_id", "party_file_id").join(ids, "party_file_id"),
     )
-    return accounts, parties
 
 
 def grid_ledger_fusion(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +84,11 @@ def grid_ledger_fusion(spark: SparkSession, root: str) -> DataFrame:
 
 def fuse_newest(t: Tables) -> DataFrame:
     """Fuse each tenant's newest ledgers among the files ``t`` lists."""
-    accounts, parties = _grid_sides(t)
+    return fuse_pairs(*newest_entries(t))
+
+
+def fuse_pairs(accounts: DataFrame, parties: DataFrame) -> DataFrame:
+    """Fuse the entries of ledgers that ``with_pairs`` paired."""
     pair = ["tenant_id", "account_file_id", "party_file_id"]
     fused = FU.fuse(accounts.select(*pair, "row_no", *[c for c in FUSED_COLUMNS if c not in FU.PARTY_FIELDS and c != "statut_jointure"]),
                     parties.select(*pair, "row_no", *FU.PARTY_FIELDS, *FU.ENTRY_KEY), pair)
@@ -93,7 +102,7 @@ def fusion_match_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_party_entries(spark: SparkSession, root: str) -> DataFrame:
     """Party entries of each fused pair that no account entry matched."""
-    accounts, parties = _grid_sides(Tables(spark, root))
+    accounts, parties = newest_entries(Tables(spark, root))
     pair = ["tenant_id", "account_file_id", "party_file_id"]
     orphans = FU.orphan_parties(accounts, parties, pair)
     return orphans.select(

@@ -22,7 +22,7 @@ def today_dmy() -> str:
     return _dt.date.today().strftime("%d/%m/%Y")
 
 
-def _folder_grid(t: Tables, folder: str) -> DataFrame:
+def folder_grid(t: Tables, folder: str) -> DataFrame:
     files = L.drop_files(t.files).filter(F.col("folder") == folder)
     return R.grid_of(t.cells, files)
 
@@ -33,7 +33,7 @@ def _folder_grid(t: Tables, folder: str) -> DataFrame:
 def parsed_account_ledgers(t: Tables, entity_default: str = R.DEFAULT_ENTITY, only: DataFrame | None = None) -> DataFrame:
     """Parsed account ledgers of the drop folders (optionally only the files
     whose ``file_id`` is listed in ``only``)."""
-    grid = _folder_grid(t, L.ACCOUNT_FOLDER)
+    grid = folder_grid(t, L.ACCOUNT_FOLDER)
     if only is not None:
         grid = R.grid_of(grid, only)
     return R.parse_account_ledger(grid, entity_default)
@@ -95,18 +95,18 @@ def account_ledger_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def account_row_roles(spark: SparkSession, root: str) -> DataFrame:
     """Role of every account-ledger row: header, closer, entry or other."""
-    return R.classify_account_rows(_folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER)).select("file_id", "row_no", "role")
+    return R.classify_account_rows(folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER)).select("file_id", "row_no", "role")
 
 
 def date_like_flags(spark: SparkSession, root: str) -> DataFrame:
     """Whether each non-blank account-ledger first cell looks like a date or number."""
-    g = R.with_cells(_folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER), (0,))
+    g = R.with_cells(folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER), (0,))
     return g.filter(F.col("c0") != "").select("file_id", "row_no", "c0", C.date_like(F.col("c0")).alias("date_like"))
 
 
 def ledger_date_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Account-ledger first cells rewritten as dd/MM/yyyy by the ledger's rules."""
-    g = R.with_cells(_folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER), (0,))
+    g = R.with_cells(folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER), (0,))
     return g.filter(F.col("c0") != "").select(
         "file_id", "row_no", "c0", C.normalize_ledger_date(F.col("c0")).alias("date")
     )
@@ -114,7 +114,7 @@ def ledger_date_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 def party_date_normalize(spark: SparkSession, root: str, pivot: int = 50) -> DataFrame:
     """Party-ledger first cells read as dates (datetime cells or DDMMYY)."""
-    g = R.with_cells(_folder_grid(Tables(spark, root), L.PARTY_FOLDER), (0,), kinds=(0,))
+    g = R.with_cells(folder_grid(Tables(spark, root), L.PARTY_FOLDER), (0,), kinds=(0,))
     return g.filter(F.col("c0") != "").select(
         "file_id", "row_no", "c0", F.col("k0").alias("kind"),
         C.normalize_party_date(F.col("c0"), F.col("k0"), pivot).alias("date"),
@@ -137,13 +137,13 @@ def _amount_cells(grid: DataFrame, positions) -> DataFrame:
 
 def ledger_amount_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Printed amounts of account ledgers (columns 11, 14, 17) as decimals."""
-    cells = _amount_cells(_folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER), (11, 14, 17))
+    cells = _amount_cells(folder_grid(Tables(spark, root), L.ACCOUNT_FOLDER), (11, 14, 17))
     return cells.select("file_id", "row_no", "colonne", "texte", C.ledger_amount(F.col("texte")).alias("montant"))
 
 
 def party_amount_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Amounts of party ledgers (columns 9, 11, 14) as decimals."""
-    cells = _amount_cells(_folder_grid(Tables(spark, root), L.PARTY_FOLDER), (9, 11, 14))
+    cells = _amount_cells(folder_grid(Tables(spark, root), L.PARTY_FOLDER), (9, 11, 14))
     return cells.select(
         "file_id", "row_no", "colonne", "texte", "kind", C.party_amount(F.col("texte"), F.col("kind")).alias("montant")
     )
@@ -216,7 +216,7 @@ def account_ledger_recaps(spark: SparkSession, root: str) -> DataFrame:
 def drop_directory(t: Tables, only: DataFrame | None = None) -> DataFrame:
     """Party directories of the drop folders, one row per (file, code)
     (optionally only the files whose ``file_id`` is listed in ``only``)."""
-    grid = _folder_grid(t, L.DIRECTORY_FOLDER)
+    grid = folder_grid(t, L.DIRECTORY_FOLDER)
     if only is not None:
         grid = R.grid_of(grid, only)
     return H.party_directory(grid, exact=True)
@@ -237,11 +237,13 @@ def party_entries(
     pivot: int = 50,
     only: DataFrame | None = None,
     pairing: DataFrame | None = None,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Party entries enriched from a directory: by default the tenant's newest
     one, or the ``directory_file_id`` that ``pairing`` gives each ledger
-    ``file_id`` (optionally only for the files listed in ``only``)."""
-    grid = _folder_grid(t, L.PARTY_FOLDER)
+    ``file_id`` (optionally only for the files listed in ``only``). ``also``
+    names further columns of ``party_raw_entries`` to keep."""
+    grid = folder_grid(t, L.PARTY_FOLDER)
     if only is not None:
         grid = R.grid_of(grid, only)
     parsed = R.parse_party_ledger(grid, entity_default)
@@ -249,7 +251,7 @@ def party_entries(
     if pairing is None:
         pairing = L.directory_pairing(t.files).filter(F.col("status") == "PAIRED")
     used = pairing.select(F.col("directory_file_id").alias("file_id"))
-    return R.enrich_parties(raw, pairing, drop_directory(t, only=used))
+    return R.enrich_parties(raw, pairing, drop_directory(t, only=used), also)
 
 
 def party_ledger_extract(spark: SparkSession, root: str, entity_default: str = R.DEFAULT_ENTITY) -> DataFrame:
@@ -259,7 +261,7 @@ def party_ledger_extract(spark: SparkSession, root: str, entity_default: str = R
 
 def party_row_roles(spark: SparkSession, root: str) -> DataFrame:
     """Role of every party-ledger row: header, closer, entry or other."""
-    return R.classify_party_rows(_folder_grid(Tables(spark, root), L.PARTY_FOLDER)).select("file_id", "row_no", "role")
+    return R.classify_party_rows(folder_grid(Tables(spark, root), L.PARTY_FOLDER)).select("file_id", "row_no", "role")
 
 
 def party_ledger_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +290,7 @@ def party_ledger_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parsed_journal_lists(t: Tables, run_date: str | None = None, only: DataFrame | None = None) -> DataFrame:
-    grid = _folder_grid(t, L.JOURNAL_FOLDER)
+    grid = folder_grid(t, L.JOURNAL_FOLDER)
     if only is not None:
         grid = R.grid_of(grid, only)
     return R.parse_journal_list(grid, run_date or today_dmy())
@@ -322,7 +324,7 @@ def journal_list_stats(spark: SparkSession, root: str, run_date: str | None = No
 
 
 def parsed_charts(t: Tables, run_date: str | None = None, only: DataFrame | None = None) -> DataFrame:
-    grid = _folder_grid(t, L.CHART_FOLDER)
+    grid = folder_grid(t, L.CHART_FOLDER)
     if only is not None:
         grid = R.grid_of(grid, only)
     return R.parse_chart(grid, run_date or today_dmy())

@@ -73,23 +73,29 @@ def test_catalog_documents_hold_items_and_statistics(spark, odd):
             assert (doc.entite, doc.date_tirage) == (rows[0].entite, rows[0].date_tirage)
 
 
-def test_written_ledger_outputs_read_back(spark, odd, tmp_path):
-    from ledgerspark.plans import exports
-
-    exports.write_account_ledger_outputs(spark, odd, str(tmp_path / "ledgers"))
-    entries = reports.account_ledger_extract(spark, odd).groupBy("file_id").count().collect()
-    want = {r.file_id: r["count"] for r in entries}
-    flat = spark.read.parquet(str(tmp_path / "ledgers/flat")).groupBy("file_id").count().collect()
-    assert {r.file_id: r["count"] for r in flat} == want
-    nested = spark.read.json(str(tmp_path / "ledgers/json")).selectExpr("file_id", "size(transactions) as n").groupBy("file_id").sum("n").collect()
-    assert {r.file_id: r[1] for r in nested} == want
-    recaps = spark.read.json(str(tmp_path / "ledgers/recaps"))
-    assert recaps.count() == recaps.select("file_id").distinct().count() == reports.account_ledger_recaps(spark, odd).count()
-
-
-def test_written_catalog_documents_read_back(spark, odd, tmp_path):
-    from ledgerspark.plans import exports
-
-    exports.write_catalog_documents(spark, odd, str(tmp_path / "catalog"))
-    read = {r.file_id: len(r["items"]) for r in spark.read.json(str(tmp_path / "catalog")).collect()}
-    assert read == {r.file_id: len(r["items"]) for r in reports.catalog_json_export(spark, odd).collect()}
+def test_written_outputs_read_back(spark, odd, tmp_path):
+    from ledgerspark.plans import exports, fusion, routing
+
+    out = str(tmp_path / "outputs")
+    listed = {(r.file_id, r.etape, r.sortie): r for r in exports.drop_folder_outputs(spark, odd, out).collect()}
+    # Every entry is in its ledger's table and JSON, and every code or account in its list's.
+    for job, folder in ((reports.account_ledger_extract, "gl_compte"), (reports.party_ledger_extract, "gl_tiers"),
+                        (reports.journal_code_extract, "code_journal"), (reports.chart_extract, "plan_comptable")):
+        want = {r.file_id: r["count"] for r in job(spark, odd).groupBy("file_id").count().collect()}
+        flat = spark.read.parquet(f"{out}/table/{folder}").groupBy("file_id").count().collect()
+        assert {r.file_id: r["count"] for r in flat} == want
+    nested = spark.read.json(f"{out}/json/ledgers").where("transactions is not null").selectExpr("file_id", "size(transactions) as n").groupBy("file_id").sum("n").collect()
+    assert {r.file_id: r[1] for r in nested} == {f: r.ecritures for (f, e, s), r in listed.items() if s == "table" and e.startswith("GRAND_LIVRE")}
+    catalog = {r.file_id: len(r["items"]) for r in spark.read.json(f"{out}/json/lists").collect()}
+    assert catalog == {r.file_id: len(r["items"]) for r in reports.catalog_json_export(spark, odd).collect()}
+    # Each file has the outputs of its status, and each fused pair has its three.
+    outputs = {"SUCCESS": {"json", "recap", "table"}, "ERROR": {"erreur"}, "SKIPPED": set()}
+    expected = {(r.file_id, r.file_type, s) for r in routing.file_outcomes(spark, odd).collect() for s in outputs[r.status]}
+    stats = {r.account_file_id: r for r in fusion.fusion_match_stats(spark, odd).collect()}
+    expected |= {(f, "FUSION_GRAND_LIVRE", s) for f in stats for s in ("json", "recap", "table")}
+    assert set(listed) == expected
+    for f, r in stats.items():
+        assert listed[f, "FUSION_GRAND_LIVRE", "json"].elements == r.comptes
+        assert listed[f, "FUSION_GRAND_LIVRE", "json"].ecritures == listed[f, "FUSION_GRAND_LIVRE", "table"].elements == r.total
+    unmatched = spark.read.json(f"{out}/fusion/json").selectExpr("inline(transactions)").where("statut_jointure = 'Non trouvé'")
+    assert unmatched.count() and not unmatched.where("compte_tiers is not null").count()

@@ -95,3 +95,33 @@ def test_period_replace_refuses_bad_parameters(spark, odd):
         warehouse.period_replace(spark, odd, "cl00100000", "2020-04", "b")
     with pytest.raises(ValueError):
         warehouse.period_replace(spark, odd, "Bad Tenant!", "202004", "b")
+
+
+def test_loaded_tables_hold_the_facts_and_newest_dimension_rows(spark, odd):
+    from ledgerspark.plans import loads
+    from ledgerspark.session import new_work_dir
+    from ledgerspark.sources.tables import Tables
+
+    t = Tables(spark, odd)
+    store = loads.stored_warehouse(t)
+    tenants = [r[0] for r in spark.read.parquet(f"{odd}/chart_dim_rows.parquet").select("tenant_id").distinct().collect()]
+    facts = [c for c in FACT_COLUMNS if c not in ("id", "created_at")]
+    jobs = {"grand_livre": (warehouse.tenant_warehouse_load, facts), "plan_compte": (warehouse.chart_dim_upsert, None),
+            "code_journal": (warehouse.journal_dim_upsert, None), "plan_tiers": (warehouse.party_dim_upsert, None)}
+    want = {}
+    for name, (job, columns) in jobs.items():
+        rows = job(spark, odd)
+        want[name] = (columns or rows.columns, _rows(rows, columns or rows.columns))
+    for _ in range(2):  # a second load changes nothing
+        fused, runs = loads.load_deliveries(t, store)
+        read = store.read_tenants(tenants, new_work_dir(spark, "read-back")).cache()
+        for name, (columns, rows) in want.items():
+            assert _rows(read.filter(F.col("nom_table") == name), columns) == rows, name
+        assert read.where("id is not null").count() == read.select("id").where("id is not null").distinct().count()
+        read.unpersist()
+    report = {r.batch_id: r for r in loads.load_report(t, fused, runs).collect()}
+    assert set(report) == {r[0] for r in t.tenant_deliveries.select("batch_id").distinct().collect()}
+    loaded = [r for r in report.values() if r.statut == loads.LOADED]
+    assert loaded and any(r.lignes_en_erreur for r in loaded)
+    assert all(r.lignes_fusionnees == r.lignes_en_erreur + r.lignes_chargees > 0 and r.periode for r in loaded)
+    assert all(r.periode is None and r.lignes_fusionnees == 0 for r in report.values() if r.statut != loads.LOADED)
