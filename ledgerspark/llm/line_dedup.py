@@ -11,8 +11,8 @@ letter with another name in each copy. So lines that share one are not paired
 with each other. They are keyed again, by all their text but one of ``WINDOWS``
 windows, and what is left by that window's text without one character. Lines
 that still agree are linked to one of their number, and each link is verified by
-edit distance within a band. The rows at each step grow in proportion to the
-lines. Only DataFrame operations are used, and text is shuffled for
+a bit-parallel edit distance within a band. The rows at each step grow in
+proportion to the lines. Only DataFrame operations are used, and text is shuffled for
 candidates alone.
 
 Of each class of repeated lines the first is kept: that of the smallest document
@@ -53,6 +53,34 @@ def segment_keys(line: Column) -> Column:
     return F.array(*keys)
 
 
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether ``a`` becomes ``b`` by at most ``edits`` single-character edits.
+
+    Goes through ``b`` once. For each number of edits up to the limit, one integer holds
+    the places in ``a`` that they can have led to: bit ``d`` stands for the place
+    ``d - edits`` characters ahead of the place in ``b``. Places outside that band
+    would take more edits, so a step costs the same for lines of any length.
+    Neither text may be empty.
+    """
+
+    def step(reached: Column, equal: Column) -> Column:
+        now = [F.get(reached, F.lit(0)).bitwiseAND(equal)]
+        for e in range(1, edits + 1):
+            fewer = F.get(reached, F.lit(e - 1))
+            other = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(now[-1], 1))
+            now.append(F.get(reached, F.lit(e)).bitwiseAND(equal).bitwiseOR(other))
+        return F.array(*now)
+
+    def equal(letters: Column, c: Column, at: Column) -> Column:
+        return sum((F.when(F.get(letters, at + (d - edits)) == c, 1 << d).otherwise(0) for d in range(2 * edits + 1)), F.lit(0))
+
+    start = F.array(*(F.lit((1 << edits) * ((2 << e) - 1)) for e in range(edits + 1)))
+    steps = let(F.split(a, ""), lambda letters: F.transform(F.split(b, ""), lambda c, at: equal(letters, c, at)))
+    ahead = F.length(a) - F.length(b)
+    reached = F.get(F.aggregate(steps, start, step), F.lit(edits))
+    return (F.abs(ahead) <= edits) & (reached.bitwiseAND(F.call_function("shiftleft", F.lit(1), ahead + edits)) != 0)
+
+
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     """The lines that hold anything but white space."""
     rows = docs.select(F.col(id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
@@ -96,7 +124,7 @@ def _near_lines(docs: DataFrame, classes: DataFrame, id: str, text: str) -> Data
     wanted = materialize(_shared(classes.select("hash", F.explode("keys").alias("key")), "key").select("hash").distinct(), "line-candidates")
     texts = materialize(_lines(docs, id, text).join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line")), "candidate-texts")
     of = lambda side: texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}"))
-    near = near_links(texts).join(of("a"), "a").join(of("b"), "b").where(F.levenshtein("line_a", "line_b", 1) >= 0)
+    near = near_links(texts).join(of("a"), "a").join(of("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), 1))
     return connected_components(near.select("a", "b"))
 
 

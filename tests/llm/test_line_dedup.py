@@ -1,6 +1,8 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerspark.llm import line_dedup
 from tests.llm.rows import documents, empty_frame, odd_documents, odd_frame, prose
 
@@ -23,6 +25,15 @@ def edited(line, edits, rng):
     return line
 
 
+def test_within_edits_matches_a_full_table(spark):
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ab\U0001f600", k=rng.randint(1, 9))) for _ in range(300)]
+    pairs = [(a, edited(a, rng.randint(0, 4), rng) if len(a) > 4 else rng.choice(lines)) for a in lines]
+    for edits in (1, 2, 3):
+        found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", line_dedup.within_edits(F.col("a"), F.col("b"), edits).alias("near")).collect()
+        assert [r.near for r in found] == [distance(r.a, r.b) <= edits for r in found]
+
+
 def test_near_lines_match_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choices(LETTERS, k=rng.choice([38, 39, 40, 41, 63, 64, 65, 90]))) for _ in range(60)]
