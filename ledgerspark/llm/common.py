@@ -18,6 +18,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def join_spread(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner", tasks: int = 16) -> DataFrame:
+    """``rows`` joined with ``facts``, which has one row per ``keys``. The rows of each key are
+    dealt to up to ``tasks`` tasks, so a key that many rows share doesn't end up in one."""
+    part = free_name(rows, "part")
+    dealt = rows.withColumn(part, F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int"))
+    copies = facts.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return dealt.join(copies, [*keys, part], how).drop(part)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -5,7 +5,8 @@ different names for few pages each (numbers, ids, slugs), the names are
 generalised to a wildcard. Branches whose share of blocked pages doesn't differ
 more than chance allows from that of their siblings are merged. A URL without a
 rule is blocked when most of the judged pages of its template are, smoothed so
-that a few pages prove little. Only DataFrame operations are used.
+that a few pages prove little. Only DataFrame operations are used. One host may
+hold much of a crawl: its pages are dealt to several tasks wherever they are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import let, lower_ascii
+from ledgerspark.llm.common import join_spread, let, lower_ascii
 
 #: A branch is generalised when it has over this many names, with fewer than this many pages each.
 MANY_NAMES, FEW_PAGES = 20, 5
@@ -67,7 +68,7 @@ def _template_counts(urls: DataFrame) -> DataFrame:
         .select("host", "parent", F.lit(True).alias("wild"))
     )
     step = F.struct("depth", F.when(F.col("wild"), "*").otherwise(F.coalesce("name", F.lit(""))).alias("name"))
-    template = rows.join(wide, ["host", "parent"], "left").groupBy("host", "path").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    template = join_spread(rows, wide, ["host", "parent"], "left").groupBy("host", "path").agg(F.sort_array(F.collect_list(step)).alias("steps"))
     own = F.col("steps.name")
     return template.select("host", "path", F.array_join(own, "/").alias("template"), F.array_join(F.slice(own, 1, F.greatest(F.size("steps") - 1, F.lit(0))), "/").alias("branch"))
 
@@ -87,7 +88,7 @@ def judge_templates(urls: DataFrame) -> DataFrame:
     own, shared = smooth("blocked", "judged"), smooth("all_blocked", "all_judged")
     differs = F.abs(own - shared) > DIFFERENT * F.sqrt(shared * (1 - shared) / (F.col("judged") + PRIOR_PAGES))
     purity = leaves.join(around, ["host", "branch"]).select("host", "template", F.when(differs, own).otherwise(shared).alias("purity"))
-    return placed.join(purity, ["host", "template"]).select("host", "path", "template", "purity")
+    return join_spread(placed, purity, ["host", "template"]).select("host", "path", "template", "purity")
 
 
 def judge(pages: DataFrame, rules: tuple[UrlRule, ...], id: str = "page_id", url: str = "url") -> DataFrame:
@@ -102,6 +103,6 @@ def judge(pages: DataFrame, rules: tuple[UrlRule, ...], id: str = "page_id", url
     split = pages.select(F.col(id).alias("page_id"), host.alias("host"), path.alias("path"))
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
     ruled = split.select("*", rule.alias("rule"), verdict.alias("verdict"))
-    judged = ruled.join(judge_templates(ruled), ["host", "path"], "left")
+    judged = join_spread(ruled, judge_templates(ruled), ["host", "path"], "left")
     own = F.when(F.col("purity") >= REJECT, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "template", "purity")
