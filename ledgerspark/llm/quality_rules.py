@@ -165,24 +165,26 @@ def plan_cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
     return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0)))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", into: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``into``: the measures of each text and ``kept``.
-
-    The rules run in the given order and stop at the first that rejects. A null
-    text counts as empty; repeated rows are judged alike; an empty table stays
-    empty. A column already named ``into`` is replaced.
+def judge(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text", into: str = "quality", measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """``docs`` with a struct column ``into``: ``kept`` and the ``measures`` of each text.
+
+    The rules run in the given order and stop at the first that rejects. The
+    measures asked for are taken of every text; with none, a rejected text costs
+    no more than the rules that it reached. A null text counts as empty;
+    repeated rows are judged alike; an empty table stays empty. A column already
+    named ``into`` is replaced.
     """
     ship_package(docs.sparkSession)
-    fields = [*((m, pa.int64()) for m in MEASURES), ("kept", pa.bool_())]
+    fields = [*((m, pa.int64()) for m in measures), ("kept", pa.bool_())]
 
-    @F.arrow_udf(", ".join(f"{m} bigint" for m in MEASURES).join(["struct<", ", kept boolean>"]))
+    @F.arrow_udf(f"struct<{''.join(f'{m}:bigint,' for m in measures)}kept:boolean>")
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
             for t in as_bytes(texts):
                 page = Page(t)
                 kept = not any(rule.rejects(page) for rule in rules)
-                rows.append((*(getattr(page, m) for m in MEASURES), kept))
+                rows.append((*(getattr(page, m) for m in measures), kept))
             columns = zip(*rows, strict=True) if rows else [()] * len(fields)
             yield pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields, strict=True)], [f for f, _ in fields])
 

@@ -36,6 +36,8 @@ def test_clean_text_is_kept_and_junk_rejected(spark):
         assert sorted(order, key=lambda r: r.name) == sorted(rules.RULES, key=lambda r: r.name)
         kept = {r.doc_id: r.quality.kept for r in rules.judge(docs, order).collect()}
         assert kept == {1: True, 2: False, 3: False, 4: False, 5: False}
+    verdicts = rules.judge(docs, rules.RULES, measures=()).select("doc_id", "quality.*")
+    assert {tuple(r) for r in verdicts.collect()} == set(kept.items())
 
 
 def test_cheap_rules_that_reject_much_come_first(spark):
