@@ -9,9 +9,10 @@ The distinct fingerprints are compared exactly, tile by tile, with exclusive-or
 and bit counts. To compare only tiles that can hold links, fingerprints are
 dealt by some of their bits: the 64 bits are split into one band more than the
 radius, and the rest of the word into as many again, so two fingerprints within
-the radius agree in a band and in a part of the rest, and meet in a tile. Within
-a tile, rows are ordered by population count, and blocks whose counts differ
-by more than the radius are skipped.
+the radius agree in a band and in a part of the rest, and meet in a tile. Tiles
+that hold too many are dealt out by further bits in the same way. Within a tile,
+rows are ordered by population count, and blocks whose counts differ by more
+than the radius are skipped.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import as_bytes
+from ledgerspark.llm.common import as_bytes, join_spread
 from ledgerspark.llm.components import connected_components
 from ledgerspark.session import materialize, ship_package
 
 _LOWER = bytes(ord(chr(c).lower()) if chr(c) in string.ascii_uppercase else c for c in range(256))
 HASH_SEED = 42
 BLOCK = 1024
+#: Fingerprints that a tile may hold.
+TILE = 1 << 14
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -63,15 +66,36 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, text: str = "text", in
     return docs.withColumn(into, hashed.asNondeterministic()(text))
 
 
-def tile_masks(radius: int) -> list[int]:
-    """Sets of bits, as signed integers. Words that differ in at most
-    ``radius`` bits agree in all bits of one of the sets."""
-    parts = radius + 1
-    masks = []
-    for band in np.array_split(np.arange(64), parts):
-        rest = np.setdiff1d(np.arange(64), band)
-        masks += [sum(1 << int(b) for b in (*band, *part)) for part in np.array_split(rest, parts)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """``mask`` with each of several parts of the bits that it leaves free. Words that
+    agree in its bits and differ in at most ``radius`` others agree in all bits of
+    one of the results."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(1 << int(b) for b in part) for part in np.array_split(free, radius + 1)]
+
+
+def _masks(masks: list[int]) -> Column:
+    return F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks))
+
+
+def deal_tiles(prints: DataFrame, radius: int, most: int = TILE) -> DataFrame:
+    """``fingerprint, mask, bits``: the tiles of each fingerprint, named by some of its bits.
+
+    Tiles of over ``most`` fingerprints, as the copies of one text with small changes can fill,
+    are dealt out again by more bits. The fewer bits are left free, the fewer
+    fingerprints a tile can hold, so this ends. ``most`` is at least ``2 ** radius``.
+    """
+    masks = [finer for band in finer_masks(0, radius) for finer in finer_masks(band, radius)]
+    tiles = prints.select("fingerprint", F.explode(_masks(masks)).alias("mask")).withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    while True:
+        large = materialize(tiles.groupBy("mask", "bits").count().where(F.col("count") > most).select("mask", "bits", F.lit(True).alias("large")), "large-tiles")
+        found = [r["mask"] for r in large.select("mask").distinct().collect()]  # no more than there are masks
+        if not found:
+            return tiles
+        finer = F.map_from_arrays(F.array(*(F.lit(m).cast("long") for m in found)), F.array(*(_masks(finer_masks(m % (1 << 64), radius)) for m in found)))
+        own = F.when(F.col("large"), F.element_at(finer, F.col("mask"))).otherwise(F.array("mask"))
+        dealt = join_spread(tiles, large, ["mask", "bits"], "left").select("fingerprint", F.explode(own).alias("mask")).distinct()
+        tiles = materialize(dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))), "tiles")
 
 
 def link_tile(prints: np.ndarray, radius: int) -> np.ndarray:
@@ -95,14 +119,13 @@ def link_tile(prints: np.ndarray, radius: int) -> np.ndarray:
             return labels
 
 
-def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
+def near_links(prints: DataFrame, radius: int = 3, most: int = TILE) -> DataFrame:
     """Links ``a, b`` between the distinct fingerprints of ``prints`` (column
     ``fingerprint``). They join every two fingerprints that differ in at most
     ``radius`` bits, directly or through others as near, and no two that such
-    steps don't join."""
+    steps don't join. One task holds no more than ``most`` of a tile's fingerprints and a batch."""
     ship_package(prints.sparkSession)
-    at = F.array(*(F.struct(F.lit(k).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"), "fingerprint") for k, m in enumerate(tile_masks(radius))))
-    dealt = prints.select(F.inline(at)).repartition("mask", "bits").sortWithinPartitions("mask", "bits", F.bit_count("fingerprint"))
+    dealt = deal_tiles(prints, radius, most).select("mask", "bits", "fingerprint").repartition("mask", "bits").sortWithinPartitions("mask", "bits", F.bit_count("fingerprint"))
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((3, 0), np.int64)  # the tile that the next batch may go on with

@@ -59,6 +59,18 @@ def test_links_match_all_pairs(spark, radius):
     assert components_plainly(signed, found) == components_plainly(signed, near)
 
 
+def test_crowded_tiles_are_dealt_out_and_lose_no_link(spark):
+    rng = random.Random(2)
+    # Small changes to one text: only 14 bits, spread over the word, ever differ.
+    bits = rng.sample(range(64), 14)
+    prints = sorted({sum(1 << b for b in bits if rng.random() < 0.5) - (1 << 63) for _ in range(250)})
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")
+    assert simhash.deal_tiles(rows, 1, 40).groupBy("mask", "bits").count().agg({"count": "max"}).first()[0] <= 40
+    near = [(a, b) for a, b in itertools.combinations(prints, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 1]
+    found = [(r.a, r.b) for r in simhash.near_links(rows, 1, 40).collect()]
+    assert components_plainly(prints, found) == components_plainly(prints, near)
+
+
 def test_a_large_tile_is_compared_in_blocks(monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 4)
     chain = np.array(sorted({(1 << k) - 1 for k in range(0, 60)}, key=lambda p: p.bit_count()), np.uint64)
