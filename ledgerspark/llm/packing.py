@@ -28,6 +28,8 @@ GROUP_DOCS = 4096
 #: How a byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 300_000
+#: A text that holds this has one token there, numbered after all others.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class WordTokens(dict):
@@ -35,8 +37,8 @@ class WordTokens(dict):
 
     A single space before a word always belongs to that word, so a text can be
     tokenised word by word and most words come from this cache, which is
-    emptied when full. Texts with other white space after a space are
-    tokenised whole.
+    emptied when full. Texts with other white space after a space, or with
+    ``END_OF_TEXT``, are tokenised whole.
     """
 
     def __init__(self, path: str):
@@ -47,10 +49,11 @@ class WordTokens(dict):
 
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        found = self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
+        return np.array(found, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -63,6 +66,8 @@ class WordTokens(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if END_OF_TEXT in text:  # white space before it is split as at the end of a text
+            return self.ids(text)
         head, *words = text.split(" ")
         try:
             return self.ids(head) + b"".join(map(self.__getitem__, words))

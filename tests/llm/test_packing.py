@@ -13,14 +13,12 @@ from tests.llm.rows import documents, empty_frame, odd_documents, odd_frame, pro
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_word_by_word_equals_whole_text(tokenizer):
     words = packing.WordTokens(vocabulary_path())
-    texts = [t or "" for _, t, *_ in odd_documents()] + [" a  b", "a \n b\n c", "it's 'll x's  ", "<|endoftext|> a", "\u3000 a\u00a0 b", " ", "a ", "12 34abc,.d \x1c e", "\x85 x \x85"]
+    texts = [t or "" for _, t, *_ in odd_documents()] + [" a  b", "a \n b\n c", "it's 'll x's  ", "<|endoftext|> a", "a <|endoftext|> b", "a\n <|endoftext|><|endoftext|>\n  b", "x<|endoftext|", "\u3000 a\u00a0 b", " ", "a ", "12 34abc,.d \x1c e", "\x85 x \x85"]
     for t in texts:
         assert np.frombuffer(words.encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids
 
