@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import decontamination, language_id, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash, url_filter, warc
+from ledgerspark.llm import decontamination, language_id, license_scan, line_dedup, packing, quality_rules, secret_scan, simhash, toxicity, url_filter, warc
 from ledgerspark.session import new_work_dir
 
 #: Whole domains and parts of sites that are known to be wanted or not.
@@ -133,3 +133,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model learned from the labels of three quarters of them."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = toxicity.score(docs.select("doc_id", "text"), toxicity.train(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
