@@ -136,33 +136,17 @@ def delivery_requests(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _dir_prefixes(path: Column) -> Column:
-    """Every directory prefix of a path, each ending with '/'."""
-    parts = F.split(path, "/")
-    n = F.size(parts)
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda k: F.concat(F.array_join(F.slice(parts, 1, k), "/"), F.lit("/")),
-    )
-
-
-def _prefix_dir(prefix: Column) -> Column:
-    """A prefix cut after its last '/' (the folder all its matches share)."""
-    return F.regexp_extract(prefix, r"^(.*/)", 1)
-
-
 def _files_under_prefixes(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Files whose path starts with a request's prefix, as an equi-join.
 
-    A prefix match is turned into an equality on the prefix's folder, which
-    each file lists for every folder on its path, then checked exactly.
+    The requests' prefixes have few lengths, at most as many as the longest path
+    has characters. Each path is cut to each of them, and a cut path that equals a
+    prefix is a match. So a key holds only the files that its requests list.
     """
-    req = requests.withColumn("_dir", _prefix_dir(F.col("s3_prefix")))
-    exploded = files.select(
-        F.col("file_id"), F.col("path"), F.col("tenant_id").alias("file_tenant_id"),
-        F.explode(_dir_prefixes(F.col("path"))).alias("_dir"),
-    )
-    return req.join(exploded, "_dir", "inner").filter(F.col("path").startswith(F.col("s3_prefix"))).drop("_dir")
+    lengths = requests.agg(F.collect_set(F.length("s3_prefix"))).scalar()
+    listed = files.select("file_id", "path", F.col("tenant_id").alias("file_tenant_id"), lengths.alias("_lengths"))
+    cut = listed.withColumn("_n", F.explode("_lengths")).filter(F.col("_n") <= F.length("path"))
+    return requests.join(cut.withColumn("s3_prefix", F.substring("path", F.lit(1), F.col("_n"))).drop("_n", "_lengths"), "s3_prefix")
 
 
 def delivery_listing(deliveries: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:

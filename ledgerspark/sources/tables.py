@@ -7,6 +7,7 @@ lets Catalyst prune every other column and push filters into the reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COLUMNS = {
     "workbook_cells": ["tenant_id", "file_id", "row_no", "cells", "kinds"],
@@ -62,6 +63,22 @@ class Tables:
         view._read = {**self._read, "workbook_cells": self.cells.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")}
         return view
 
+    def with_requests(self, requests: DataFrame) -> "Tables":
+        """The same tables with other delivery requests."""
+        view = Tables(self.spark, self.root, self._files)
+        view._read = {**self._read, "tenant_deliveries": requests}
+        return view
+
+    def with_few_sheets(self, file_ids: DataFrame, few: int = 1000) -> "Tables":
+        """As ``with_cells_of``. Up to ``few`` files are named in the scan's own
+        filter, so that Parquet skips the row groups that hold none of them."""
+        named = [r[0] for r in file_ids.select("file_id").distinct().limit(few + 1).collect()]
+        if len(named) > few:
+            return self.with_cells_of(file_ids)
+        view = Tables(self.spark, self.root, self._files)
+        view._read = {**self._read, "workbook_cells": self.cells.filter(F.col("file_id").isin(named))}
+        return view
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in COLUMNS:
             return self._table(name)

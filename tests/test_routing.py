@@ -63,3 +63,12 @@ def test_latest_request_per_batch_wins(spark):
     listing, failures = L.delivery_listing(reqs, _files(spark))
     assert failures.count() == 0
     assert sorted(r.file_id for r in listing.collect()) == ["f1", "f2"]
+
+
+def test_a_prefix_without_a_slash_lists_the_folders_that_it_starts(spark):
+    rows = [("a1", "a", "x", "acme-2024/PLAN_TIERS/p.xlsx"), ("a2", "a", "x", "acme/PLAN_TIERS/p.xlsx"), ("b1", "b", "x", "bolt/PLAN_TIERS/acme.xlsx")]
+    files = spark.createDataFrame([(*r, T0, 1) for r in rows], FILES)
+    reqs = spark.createDataFrame([("B1", "a", "acme", T0, False), ("B2", "b", "b", T0, False), ("B3", "b", "acme-2024/PLAN_TIERS/p.xlsx.and.more", T0, False)], REQS)
+    listing, failures = L.delivery_listing(reqs, files)
+    assert sorted((r.batch_id, r.file_id) for r in listing.collect()) == [("B1", "a1"), ("B1", "a2"), ("B2", "b1")]
+    assert [r.batch_id for r in failures.collect()] == ["B3"]
