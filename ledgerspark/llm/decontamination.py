@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import as_bytes
+from ledgerspark.llm.common import as_bytes, let
 from ledgerspark.session import ship_package
 
 #: Lower-cases ASCII letters, keeps digits and bytes of other characters, makes the rest spaces.
@@ -231,3 +231,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: st
         items = F.array_sort(F.array_union("_found.items", f"{into}.items"))
         out = out.withColumn(into, F.struct(F.col(f"{into}.n_words").alias("n_words"), merged.alias("spans"), items.alias("items"))).drop("_found")
     return out
+
+
+def cut_leaks(found: DataFrame, text: str = "text", leaks: str = "leaks") -> DataFrame:
+    """The result of ``find_leaks`` with the spans cut out of the texts, and without the documents that have no words
+    left because of it. What stands between a removed word and the next goes too; all other characters stay. Texts
+    without spans, null ones among them, don't change."""
+    mark = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+    words = F.regexp_extract_all(text, F.lit(f"([^{mark}]+[{mark}]*)"), F.lit(1))
+    spans = F.col(leaks)["spans"]
+    kept = F.arrays_zip(
+        F.concat(F.array(F.lit(0).cast("long")), spans["end"]).alias("start"), F.concat(spans["start"], F.array(F.col(leaks)["n_words"])).alias("end")
+    )
+    rest = let(words, lambda w: F.array_join(F.transform(kept, lambda k: F.array_join(F.slice(w, k["start"].cast("int") + 1, (k["end"] - k["start"]).cast("int")), "")), ""))
+    before = F.regexp_extract(text, f"^[{mark}]*", 0)
+    gone = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    left = found.where((F.size(spans) == 0) | (gone < F.col(leaks)["n_words"]))
+    return left.withColumn(text, F.when(F.size(spans) > 0, F.concat(before, rest)).otherwise(F.col(text)))

@@ -13,8 +13,7 @@ weights (a few MB, of fixed size) travel to the tasks, which label whole texts.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +27,9 @@ UNKNOWN = "und"
 TABLE_BITS = 18
 #: Longer lines are labelled in pieces of this many words.
 MAX_SEQUENCE = 200
-CHUNK_BYTES = 1 << 20
+#: Characters labelled at once with up to 32 languages; they take about 50 MB at most.
+PIECE_CHARS = 1 << 17
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and bytes of other characters stay, line feeds stay, the rest parts words.
 _WORD_BYTES = bytes(c if chr(c).isalpha() and c < 128 or c >= 128 or c == 10 else 32 for c in range(256))
 
@@ -88,6 +87,17 @@ def sequences(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.append(start, n))
 
 
+def cut(text: str, size: int) -> Iterator[str]:
+    """The text in pieces of about ``size`` characters, cut at line ends, or in a longer line at a space. Only a
+    longer run without any is cut anywhere."""
+    start = 0
+    while len(text) - start > size:
+        end = text.rfind("\n", start, start + size) + 1 or text.rfind(" ", start, start + size) + 1 or start + size
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 @dataclass
 class Model:
     languages: list[str]
@@ -130,21 +140,38 @@ class Model:
         found, _ = self.marginals(self.scores(words), *sequences(words.line))
         return [self.languages[k] for k in found.argmax(axis=1)]
 
-    def identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def identify(self, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
         """Each text's main language and that language's share of its words."""
-        given = [t or "" for t in texts]
-        words = split_words(given)
-        found, _ = self.marginals(self.scores(words), *sequences(words.line))
-        total = np.zeros((len(given), len(self.languages)))
-        if len(found):
-            heads = np.flatnonzero(np.concatenate([[True], words.text[1:] != words.text[:-1]]))
-            total[words.text[heads]] = np.add.reduceat(found.astype(np.float64), heads, axis=0)
-        best, share = total.argmax(axis=1), total.max(axis=1) / np.maximum(total.sum(axis=1), 1e-9)
-        known = [bool(_LETTER.search(t)) for t in given]
-        return (
-            [self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
-            [min(1.0, float(s)) if k else 0.0 for s, k in zip(share, known, strict=True)],
-        )
+        known, totals = [], []
+        pieces, owners, held = [], [], 0
+        # The more languages, the more memory each word takes.
+        room = PIECE_CHARS * 32 // max(32, len(self.languages))
+
+        def add_up() -> None:
+            words = split_words(pieces)
+            found, _ = self.marginals(self.scores(words), *sequences(words.line))
+            if len(found):
+                heads = np.flatnonzero(np.concatenate([[True], words.text[1:] != words.text[:-1]]))
+                for piece, total in zip(words.text[heads].tolist(), np.add.reduceat(found.astype(np.float64), heads, axis=0), strict=True):
+                    totals[owners[piece]] += total
+            pieces.clear()
+            owners.clear()
+
+        for text in texts:
+            text = text or ""
+            known.append(next(filter(str.isalpha, text), None) is not None)
+            totals.append(np.zeros(len(self.languages)))
+            for piece in cut(text, room):
+                if held + len(piece) > room and pieces:
+                    add_up()
+                    held = 0
+                pieces.append(piece)
+                owners.append(len(totals) - 1)
+                held += len(piece)
+        if pieces:
+            add_up()
+        langs = [self.languages[int(t.argmax())] if k else UNKNOWN for t, k in zip(totals, known, strict=True)]
+        return langs, [min(1.0, float(t.max() / max(t.sum(), 1e-9))) if k else 0.0 for t, k in zip(totals, known, strict=True)]
 
 
 def fit(texts: list[str], labels: list[str], rounds: int = 15, rate: float = 0.4, seed: int = 7) -> Model:
@@ -190,9 +217,9 @@ def fit(texts: list[str], labels: list[str], rounds: int = 15, rate: float = 0.4
 def train(docs: DataFrame, docs_per_language: int = 200, max_chars: int = 4000, id: str = "doc_id", text: str = "text", label: str = "lang") -> Model:
     """Fit a model on about ``docs_per_language`` labelled documents of each language.
 
-    The sample is chosen by a hash of the id, so a repeated run trains the same
-    model. Of a longer text the first ``max_chars`` characters serve for
-    training. Rows without text or label are not used.
+    The sample is chosen by a hash of id and text, so a repeated run trains the
+    same model. Of a longer text up to ``max_chars`` characters serve for
+    training, in lines drawn from all of it. Rows without text or label are not used.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     counts = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
@@ -201,8 +228,10 @@ def train(docs: DataFrame, docs_per_language: int = 200, max_chars: int = 4000,
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col(label) == lang, min(1.0, docs_per_language / n)).otherwise(share)
-    draw = F.pmod(F.xxhash64(F.col(id).cast("string")), F.lit(1_000_000)) / 1_000_000
-    rows = labelled.where(draw < share).select(F.substring(text, 1, max_chars).alias("text"), F.col(label).alias("label")).orderBy("text", "label").toPandas()
+    draw = F.pmod(F.xxhash64(F.col(id).cast("string"), F.col(text)), F.lit(1_000_000)) / 1_000_000
+    lines = F.array_sort(F.transform(F.split(text, "\n"), lambda line: F.struct(F.xxhash64(line).alias("draw"), line.alias("line"))))
+    sample = F.substring(F.array_join(F.transform(lines, lambda x: x["line"]), "\n"), 1, max_chars)
+    rows = labelled.where(draw < share).select(sample.alias("text"), F.col(label).alias("label")).orderBy("text", "label").toPandas()
     return fit(rows["text"].tolist(), rows["label"].tolist())
 
 
@@ -219,15 +248,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", into: str = "lan
     @F.arrow_udf("struct<lang:string,score:double>")
     def languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            langs, scores, chunk, held = [], [], [], 0
-            for t in [*texts.to_pylist(), None]:
-                chunk.append(t)
-                held += len(t or "")
-                if held >= CHUNK_BYTES or len(langs) + len(chunk) > len(texts):
-                    got = shared.value.identify(chunk)
-                    langs += got[0]
-                    scores += got[1]
-                    chunk, held = [], 0
-            yield pa.StructArray.from_arrays([pa.array(langs[: len(texts)], pa.string()), pa.array(scores[: len(texts)], pa.float64())], ["lang", "score"])
+            langs, scores = shared.value.identify(t.as_py() for t in texts)
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return docs.withColumn(into, languages.asNondeterministic()(text))

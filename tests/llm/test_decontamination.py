@@ -64,3 +64,11 @@ def test_odd_rows(spark):
     assert [r.doc_id for r in found if r.leaks.spans] == [4, 4, 6]
     assert decontamination.find_leaks(empty_frame(spark), items).count() == 0
     assert decontamination.find_leaks(odd_frame(spark), items.limit(0)).where("size(leaks.spans) > 0").count() == 0
+
+
+def test_found_spans_are_cut_out_of_the_texts(spark):
+    rows = [(1, "(Keep: this) One two three. And THIS, too!"), (2, "one, two three"), (3, None), (4, "... !"), (5, "Ünder one two\nthree one two three four")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "one two three")], "item_id bigint, text string")
+    left = decontamination.cut_leaks(decontamination.find_leaks(docs, items))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "(Keep: this) And THIS, too!", 3: None, 4: "... !", 5: "Ünder four"}

@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -71,3 +72,25 @@ def test_odd_rows(spark, model):
     assert language_id.identify(empty_frame(spark), model).count() == 0
     unlabelled = language_id.train(empty_frame(spark))
     assert {r.language.lang for r in language_id.identify(documents(spark, [(1, "abc"), (2, "")]), unlabelled).collect()} == {"und"}
+
+
+def test_long_texts_are_labelled_in_pieces_with_the_same_result(model, monkeypatch):
+    texts = ["\n".join(prose(100 * t + k, 30, pool) for k in range(40) for pool in list(POOLS.values())[: t % 3 + 1]) for t in range(6)] + [None, "", "x" * 500]
+    whole = model.identify(texts)
+    monkeypatch.setattr(language_id, "PIECE_CHARS", 400)
+    pieces = model.identify(texts)
+    assert whole[0] == pieces[0] and np.allclose(whole[1], pieces[1], atol=1e-6)
+
+
+def test_a_very_long_text_takes_little_memory(model):
+    text = "\n".join(prose(k, 50, POOLS["fr"]) for k in range(2000)) + "\n"
+    text *= 10_000_000 // len(text) + 1
+    tracemalloc.start()
+    found = model.identify([text])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == ["fr"] and most < 60_000_000
+
+
+def test_numbers_and_marks_are_no_letters(model):
+    assert model.identify(["½ ² Ⅷ 12 !", "٣", "é"])[0][:2] == ["und", "und"]
