@@ -19,43 +19,45 @@ from ledgerspark.llm.common import free_name
 from ledgerspark.llm.queries import vocabulary_path
 from ledgerspark.session import materialize
 
-#: Under this share of words in one language a text is taken for no language at all.
-LEAST_SHARE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no known language, or has no letter."""
+    """Drop documents whose text has no letter, and so no language."""
     if not {"lang", "doc_id"} <= set(docs.columns):
         raise ValueError("documents need the columns doc_id and lang")
     into = free_name(docs, "language")
     found = language_id.identify(docs, language_id.train(docs), into=into)
-    return found.where((F.col(into)["lang"] != language_id.UNKNOWN) & (F.col(into)["score"] >= LEAST_SHARE)).select(*docs.columns)
+    return found.where(F.col(into)["lang"] != language_id.UNKNOWN).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first of each class of repeated lines; documents left without text go."""
-    left = line_dedup.drop_repeated_lines(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
+    return _measured(line_dedup.drop_repeated_lines(docs))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if it is there, set anew."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id.
 
-    Rows that repeat the id that stays are copies, of which one is kept.
+    Rows with the id that stays are kept once for each different text.
     Documents without an id belong to no group and stay.
     """
     found = simhash.near_duplicates(docs, shingle_words=3, radius=3)
     own = free_name(docs, "group_id")
     stays = found.where("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
-    kept = docs.where("doc_id is not null").join(stays, F.col("doc_id") == F.col(own), "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.where("doc_id is not null").join(stays, F.col("doc_id") == F.col(own), "left_semi")
+    kept = kept.withColumn(own, F.sha2("text", 256)).dropDuplicates(["doc_id", own]).drop(own)
     return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Cut the passages of benchmark items out of the documents; those left without words go."""
     into = free_name(docs, "leaks")
     found = decontamination.find_leaks(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"), into=into)
-    return found.where(F.size(F.col(into)["spans"]) == 0).select(*docs.columns)
+    return _measured(decontamination.cut_leaks(found, leaks=into).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
