@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import materialize
 
-#: The rows of one node are dealt to this many tasks when joined with its smallest neighbour.
+#: The links of one node are dealt to this many tasks when joined with its smallest neighbour.
 SALTS = 16
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Each row ``(u, v)`` with ``m``, the smallest of ``u`` and its neighbours."""
-    smallest = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    return links.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int")).join(smallest, ["u", "salt"])
+    dealt = links.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
+    # A node is copied only for the parts that its links are in: once for most nodes.
+    parts = dealt.groupBy("u", "salt").agg(F.min("v").alias("m"))
+    smallest = parts.groupBy("u").agg(F.least("u", F.min("m")).alias("m"), F.collect_set("salt").alias("salts"))
+    return dealt.join(smallest.select("u", "m", F.explode("salts").alias("salt")), ["u", "salt"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
