@@ -2,11 +2,13 @@
 
 The paths of each host form a tree of templates. Where a branch has many
 different names for few pages each (numbers, ids, slugs), the names are
-generalised to a wildcard. Branches whose share of blocked pages doesn't differ
-more than chance allows from that of their siblings are merged. A URL without a
-rule is blocked when most of the judged pages of its template are, smoothed so
-that a few pages prove little. Only DataFrame operations are used. One host may
-hold much of a crawl: its pages are dealt to several tasks wherever they are joined.
+generalised to a wildcard. At every depth, branches whose share of blocked pages
+doesn't differ more than chance allows from that of their siblings are merged; a
+branch without judged pages differs from none. A URL without a rule is blocked
+when most of the judged pages of its merged branch are, smoothed so that a few pages
+prove little; where neither a branch nor its siblings have any, the branch above
+decides. Only DataFrame operations are used. One
+host may hold much of a crawl: its pages are dealt to several tasks wherever they are joined.
 """
 
 from __future__ import annotations
@@ -16,14 +18,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import join_spread, let, lower_ascii
+from ledgerspark.llm.common import join_spread, lower_ascii
+from ledgerspark.session import materialize
 
 #: A branch is generalised when it has over this many names, with fewer than this many pages each.
 MANY_NAMES, FEW_PAGES = 20, 5
+#: Levels of the tree. What follows in a longer path is one name, slashes included.
+DEPTH = 16
 #: Standard errors by which a branch must differ from its siblings to stay apart.
 DIFFERENT = 2.0
 #: Share of blocked pages assumed before any is seen, the pages that this counts for, and the share from which a template is rejected.
-PRIOR, PRIOR_PAGES, REJECT = 0.2, 5.0, 0.8
+PRIOR, PRIOR_PAGES, REJECT = 0.2, 2.0, 0.8
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,9 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def apply_rules(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> tuple[Column, Column]:
-    """The longest rule that fits, as text, and its verdict; null where none does."""
+    """The longest rule that fits, as text, and its verdict; null where none does.
+
+    Of rules equally long the greatest by text wins, and of equal ones the last."""
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: (len(r.host + r.path), r.host + r.path)):
         fits = ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
@@ -50,44 +57,67 @@ def apply_rules(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> tuple
     return rule, verdict
 
 
-def _template_counts(urls: DataFrame) -> DataFrame:
-    """Distinct ``(host, path)`` with ``template`` and ``branch``, the template without its last name."""
+def find_templates(paths: DataFrame) -> DataFrame:
+    """``paths`` (distinct ``host, path``, with ``pages``, their number) with ``template``: the
+    names of the path, each after a slash, and ``*`` for names that are generalised.
+
+    Goes down the tree level by level, so names are compared under one template.
+    """
     names = F.filter(F.split("path", "/"), lambda s: s != "")
-    # Siblings are names under one parent; numbers and long hexadecimal ids in the parent count as alike.
-    shape = lambda s: F.regexp_replace(F.regexp_replace(s, r"\d+", "0"), r"\b[0-9a-f]{8,}\b", "0")
-    steps = let(
-        names,
-        lambda n: F.transform(n, lambda s, i: F.struct(i.alias("depth"), s.alias("name"), F.xxhash64(F.transform(F.slice(n, F.greatest(i - 3, F.lit(0)) + 1, F.least(i, F.lit(3))), shape), i).alias("parent"))),
-    )
-    rows = urls.select("host", "path", "pages", F.inline_outer(steps))
-    children = rows.groupBy("host", "parent", "name").agg(F.sum("pages").alias("pages"))
-    wide = (
-        children.groupBy("host", "parent")
-        .agg(F.count("*").alias("names"), F.sum("pages").alias("pages"))
-        .where((F.col("names") > MANY_NAMES) & (F.col("pages") < FEW_PAGES * F.col("names")))
-        .select("host", "parent", F.lit(True).alias("wild"))
-    )
-    step = F.struct("depth", F.when(F.col("wild"), "*").otherwise(F.coalesce("name", F.lit(""))).alias("name"))
-    template = join_spread(rows, wide, ["host", "parent"], "left").groupBy("host", "path").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    own = F.col("steps.name")
-    return template.select("host", "path", F.array_join(own, "/").alias("template"), F.array_join(F.slice(own, 1, F.greatest(F.size("steps") - 1, F.lit(0))), "/").alias("branch"))
+    rest = F.array_join(F.slice(names, DEPTH, F.greatest(F.size(names), F.lit(1))), "/")
+    names = F.when(F.size(names) <= DEPTH, names).otherwise(F.concat(F.slice(names, 1, DEPTH - 1), F.array(rest)))
+    rows = materialize(paths.select("*", names.alias("names"), F.lit("").alias("template")), "paths")
+    for level in range(rows.agg(F.max(F.size("names"))).first()[0] or 0):
+        name = F.get("names", F.lit(level))
+        children = rows.where(name.isNotNull()).groupBy("host", "template", name.alias("name")).agg(F.sum("pages").alias("pages"))
+        wide = (
+            children.groupBy("host", "template")
+            .agg(F.count("*").alias("n"), F.sum("pages").alias("pages"))
+            .where((F.col("n") > MANY_NAMES) & (F.col("pages") < FEW_PAGES * F.col("n")))
+            .select("host", "template", F.lit("*").alias("any_name"))
+        )
+        longer = F.concat("template", F.lit("/"), F.coalesce("any_name", name))
+        rows = join_spread(rows, wide, ["host", "template"], "left").withColumn("template", F.when(name.isNull(), F.col("template")).otherwise(longer))
+        rows = materialize(rows.drop("any_name"), "templates")
+    return rows.drop("names")
+
+
+def template_purity(templates: DataFrame) -> DataFrame:
+    """``host, template, purity`` for each row of ``templates`` (distinct ``host, template``, with
+    the numbers of ``judged`` and ``blocked`` pages).
+
+    ``purity`` is the smoothed share of blocked pages in the template's branch, once similar
+    siblings are merged, taken at the deepest level where the branch or a sibling has judged
+    pages. It is ``PRIOR`` where the host has none, or where the siblings that have some all
+    differ from each other.
+    """
+    names = F.split("template", "/")  # the first is empty and stands for the host itself
+    branch = lambda size: F.array_join(F.slice(names, 1, size), "/")
+    nodes = F.transform(F.sequence(F.lit(1), F.size(names)), lambda d: F.struct(d.alias("depth"), branch(d).alias("node"), F.when(d > 1, branch(d - 1)).otherwise("-").alias("parent")))
+    placed = templates.select("*", F.inline(nodes))
+    sums = lambda rows, *keys: rows.groupBy("host", *keys).agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
+    own = sums(placed, "parent", "node")
+    family = sums(own, "parent").withColumnsRenamed({"judged": "all_judged", "blocked": "all_blocked"})
+    others, share = F.col("all_judged") - F.col("judged"), F.col("all_blocked") / F.col("all_judged")
+    gap = F.abs(F.col("blocked") / F.col("judged") - (F.col("all_blocked") - F.col("blocked")) / others)
+    apart = F.when((F.col("judged") > 0) & (others > 0), gap > DIFFERENT * F.sqrt(share * (1 - share) * (1 / F.col("judged") + 1 / others))).otherwise(False)
+    own = join_spread(own, family, ["host", "parent"]).withColumn("group", F.when(apart, F.col("node")))
+    merged = sums(own.where("all_judged > 0"), "parent", "group")
+    smooth = (F.col("blocked") + PRIOR * PRIOR_PAGES) / (F.col("judged") + PRIOR_PAGES)
+    # Branches that stay apart are groups of their own; a missing name is the group of all others.
+    merged = merged.select("host", "parent", F.coalesce("group", F.lit("-")).alias("group"), smooth.alias("purity"))
+    of_node = join_spread(own.select("host", "parent", "node", F.coalesce("group", F.lit("-")).alias("group")), merged, ["host", "parent", "group"])
+    found = join_spread(placed.select("host", "template", "depth", "node"), of_node.select("host", "node", "purity"), ["host", "node"], "left")
+    deepest = F.max_by("purity", F.when(F.col("purity").isNotNull(), F.col("depth")))
+    return found.groupBy("host", "template").agg(F.coalesce(deepest, F.lit(PRIOR)).alias("purity"))
 
 
 def judge_templates(urls: DataFrame) -> DataFrame:
     """``host, path, template, purity`` for the distinct pairs of ``urls``
-    (columns ``host, path, verdict``; the verdict is null where nothing is known).
-
-    ``purity`` is the smoothed share of blocked pages in the template, or in all
-    siblings that it doesn't differ from.
-    """
+    (columns ``host, path, verdict``; the verdict is null where nothing is known)."""
     known = urls.groupBy("host", "path").agg(F.count("*").alias("pages"), F.count("verdict").alias("judged"), F.count_if(F.col("verdict") == "block").alias("blocked"))
-    placed = known.join(_template_counts(known), ["host", "path"])
-    leaves = placed.groupBy("host", "branch", "template").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
-    around = leaves.groupBy("host", "branch").agg(F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked"))
-    smooth = lambda blocked, judged: (F.col(blocked) + PRIOR * PRIOR_PAGES) / (F.col(judged) + PRIOR_PAGES)
-    own, shared = smooth("blocked", "judged"), smooth("all_blocked", "all_judged")
-    differs = F.abs(own - shared) > DIFFERENT * F.sqrt(shared * (1 - shared) / (F.col("judged") + PRIOR_PAGES))
-    purity = leaves.join(around, ["host", "branch"]).select("host", "template", F.when(differs, own).otherwise(shared).alias("purity"))
+    placed = find_templates(known)
+    purity = template_purity(placed.groupBy("host", "template").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")))
     return join_spread(placed, purity, ["host", "template"]).select("host", "path", "template", "purity")
 
 
