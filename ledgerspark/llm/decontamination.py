@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import as_bytes, let
+from ledgerspark.llm.common import as_bytes, free_name, let
 from ledgerspark.session import ship_package
 
 #: Lower-cases ASCII letters, keeps digits and bytes of other characters, makes the rest spaces.
@@ -217,9 +217,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: st
             block, held = [], 0
     blocks.append(block)
     out = _search(docs, Phrases.of(blocks[0], window), text, into)
+    earlier = free_name(out, "earlier")
     for more in blocks[1:]:
-        out = _search(out.withColumnRenamed(into, "_found"), Phrases.of(more, window), text, into)
-        spans = F.array_sort(F.concat("_found.spans", f"{into}.spans"))
+        out = _search(out.withColumnRenamed(into, earlier), Phrases.of(more, window), text, into)
+        spans = F.array_sort(F.concat(F.col(earlier)["spans"], F.col(into)["spans"]))
         merged = F.aggregate(
             spans,
             F.slice(spans, 1, 0),
@@ -228,8 +229,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: st
                 F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))),
             ).otherwise(F.concat(done, F.array(s))),
         )
-        items = F.array_sort(F.array_union("_found.items", f"{into}.items"))
-        out = out.withColumn(into, F.struct(F.col(f"{into}.n_words").alias("n_words"), merged.alias("spans"), items.alias("items"))).drop("_found")
+        items = F.array_sort(F.array_union(F.col(earlier)["items"], F.col(into)["items"]))
+        out = out.withColumn(into, F.struct(F.col(into)["n_words"].alias("n_words"), merged.alias("spans"), items.alias("items"))).drop(earlier)
     return out
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.common import let
+from ledgerspark.llm.common import free_name, let
 from ledgerspark.llm.components import connected_components
 from ledgerspark.session import materialize
 
@@ -160,11 +160,12 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     stands elsewhere. Other documents, blank lines and all other columns stay.
     """
     found = repeated_lines(docs, id, text).where(F.size("repeats") > 0)
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("repeats.line").alias("_drop"), (F.size("repeats") == F.col("n_lines")).alias("_empty"))
-    match = docs[id].eqNullSafe(found["_doc"]) & (F.xxhash64(docs[text]) == found["_hash"])
+    doc, hash, drop, empty = (free_name(docs, name) for name in ("of_doc", "of_text", "dropped", "is_empty"))
+    found = found.select(F.col("doc_id").alias(doc), F.col("text_hash").alias(hash), F.col("repeats.line").alias(drop), (F.size("repeats") == F.col("n_lines")).alias(empty))
+    match = docs[id].eqNullSafe(found[doc]) & (F.xxhash64(docs[text]) == found[hash])
     left = let(
         F.split(text, "\n"),
-        lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_drop"), lambda k: F.get(lines, k)), "\n"),
+        lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), drop), lambda k: F.get(lines, k)), "\n"),
     )
-    kept = docs.join(found, match, "left").where("_empty is null or not _empty")
-    return kept.withColumn(text, F.when(F.col("_drop").isNull(), F.col(text)).otherwise(left)).select(*docs.columns)
+    kept = docs.join(found, match, "left").where(F.col(empty).isNull() | ~F.col(empty))
+    return kept.withColumn(text, F.when(F.col(drop).isNull(), F.col(text)).otherwise(left)).select(*docs.columns)

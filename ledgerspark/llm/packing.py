@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.common import free_name
 from ledgerspark.session import ship_package
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-GROUP_DOCS = 4096
+GROUP_PIECES = 4096
 #: How a byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 300_000
@@ -127,27 +128,33 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
-def pack(pieces: DataFrame, n_docs: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` (columns ``doc_id, start, length`` and any others) with
+def most_pieces(docs: DataFrame, text: str = "text", length: int = SEQUENCE_TOKENS) -> int:
+    """A bound on the pieces that ``tokenize`` makes of ``docs``: no token is shorter than a byte."""
+    rest = F.sum(F.floor(F.octet_length(text) / length))
+    return docs.agg(F.count("*") + F.coalesce(rest, F.lit(0))).first()[0]
+
+
+def pack(pieces: DataFrame, n_pieces: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` (columns ``doc_id, start, length, ids_crc32`` and any others) with
     ``sequence_id`` and ``offset``.
 
-    ``n_docs`` sets the number of groups, of about ``GROUP_DOCS`` documents
-    each. A document's full pieces and its rest fall into groups of their own, so
-    a document of any length is spread. Pieces lie in a sequence without
-    gaps from offset 0, and the order within a group follows id and start, so a
+    ``n_pieces``, their number or a bound such as ``most_pieces``, sets the number of groups, of about
+    ``GROUP_PIECES`` pieces each. A document's pieces are dealt to all groups, so a
+    document of any length is spread. Pieces lie in a sequence without
+    gaps from offset 0, and the order within a group follows id, start and checksum, so a
     repeated task packs alike.
     """
     ship_package(pieces.sparkSession)
-    groups = max(1, -(-n_docs // GROUP_DOCS))
+    groups, group = max(1, -(-n_pieces // GROUP_PIECES)), free_name(pieces, "group")
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable").drop(columns="_group")
+        rows = rows.sort_values(["doc_id", "start", "ids_crc32"], kind="stable").drop(columns=group)
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), length)
         return rows.assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.col("doc_id"), F.col("start"), F.lit("group")), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", F.lit("group")), F.lit(groups)))
+    return dealt.groupBy(group).applyInPandas(place, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenise all documents and place their pieces in training sequences."""
     docs = _table(spark, tables_dir, "documents")
     pieces = packing.tokenize(docs, vocabulary_path()).drop("ids")
-    return packing.pack(pieces, docs.count())
+    return packing.pack(pieces, packing.most_pieces(docs))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

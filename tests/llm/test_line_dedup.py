@@ -70,3 +70,9 @@ def test_odd_rows(spark):
     assert line_dedup.drop_repeated_lines(empty_frame(spark)).count() == 0
     same = documents(spark, [(1, prose(1, 9)), (1, prose(1, 9)), (2, prose(1, 9))])
     assert [r.doc_id for r in line_dedup.drop_repeated_lines(same).collect()] == [1, 1]
+
+
+def test_columns_named_like_those_of_the_job_stay(spark):
+    docs = documents(spark, [(1, "same\na"), (2, "same\nb")]).selectExpr("*", "1 as of_doc", "2 as dropped", "3 as is_empty", "4 as Of_Text")
+    left = line_dedup.drop_repeated_lines(docs)
+    assert left.columns == docs.columns and {r.text: r.dropped for r in left.collect()} == {"same\na": 2, "b": 2}

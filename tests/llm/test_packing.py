@@ -65,3 +65,12 @@ def test_odd_rows(spark):
     packed = packing.pack(packing.tokenize(odd_frame(spark), vocabulary_path()), len(odd_documents()))
     assert packed.where("start = 0").count() == len(odd_documents())
     assert packing.pack(packing.tokenize(empty_frame(spark), vocabulary_path()), 0).count() == 0
+
+
+def test_groups_are_sized_by_pieces(spark):
+    docs = documents(spark, [(None, prose(k, 3000)) for k in range(6)] + [(7, None), (8, "x" * 2047), (9, "x" * 2048)])
+    pieces = packing.tokenize(docs, vocabulary_path()).withColumnRenamed("doc_tokens", "group")
+    assert packing.most_pieces(docs) >= pieces.count() and packing.most_pieces(empty_frame(spark)) == 0
+    packed = packing.pack(pieces, 5 * packing.GROUP_PIECES).collect()
+    assert len({r.sequence_id >> 32 for r in packed if r.doc_id is None}) > 1
+    assert sorted(r.group for r in packed) == sorted(r.group for r in pieces.collect())
