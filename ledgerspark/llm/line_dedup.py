@@ -1,19 +1,28 @@
 """Find lines that repeat, or nearly repeat, a line elsewhere in the corpus.
 
-Equal lines are found by a 128-bit hash. Longer lines one edit apart are found
-by a segment join: a line is split into one segment more than the edits allowed,
-so one of its two halves occurs unchanged in any line that near. Each line's
-segments are the index; the substrings at which a longer line could hold them
-are the probes. Only lines that share a segment go on.
+Equal lines are found by a 128-bit hash. Lines of 40 characters or more may also
+differ by a few single-character edits: one for each 50 characters, at least one
+and at most ``MOST_EDITS``, counted on the shorter line.
+
+These are found by a segment join. A line is split into one segment more than the
+edits allowed, so one segment occurs unchanged in any line that near, and with no
+more edits before it than there are segments. That bounds the places at which a
+line of another length can hold it. Each line gives the segments at these places
+as keys, for lengths of its own class and, near its lower end, of the class below.
 
 Many lines may share a segment without being near each other, such as a form
-letter with another name in each copy. So lines that share one are not paired
-with each other. They are keyed again, by all their text but one of ``WINDOWS``
-windows, and what is left by that window's text without one character. Lines
-that still agree are linked to one of their number, and each link is verified by
-a bit-parallel edit distance within a band. The rows at each step grow in
-proportion to the lines. Only DataFrame operations are used, and text is shuffled for
-candidates alone.
+letter with another name in each copy, so lines that share one are never all paired:
+
+* Short lines, which may differ by one edit, are keyed again, by all their text but
+  one of ``WINDOWS`` windows, and what is left by that window's text without one
+  character. The rows grow in proportion to the lines.
+* Longer lines are linked to the first line of their group where they are near it.
+  Two such lines need no link of their own. All others are compared by length and by
+  a 64-bit sketch of their letter pairs, in blocks of bounded size, and only what
+  passes both becomes a row.
+
+Every link is verified by a bit-parallel edit distance within a band. Only DataFrame
+operations are used, and text is shuffled for candidates alone.
 
 Of each class of repeated lines the first is kept: that of the smallest document
 id, and there the first line.
@@ -28,10 +37,16 @@ from ledgerspark.llm.common import free_name, let
 from ledgerspark.llm.components import connected_components
 from ledgerspark.session import materialize
 
-#: Shorter lines are compared as wholes: their halves are common to many unrelated lines.
+#: Shorter lines are compared as wholes: their segments are common to many unrelated lines.
 MIN_CHARS = 40
-#: Parts of a line to which an edit is narrowed down before single characters are tried.
+#: A line may differ by one edit for each so many characters ...
+CHARS_PER_EDIT = 50
+#: ... up to this many, which is about one other word.
+MOST_EDITS = 8
+#: Parts of a line to which a single edit is narrowed down before single characters are tried.
 WINDOWS = 16
+#: Lines of a group that are compared with the others in one task.
+BLOCK = 1024
 
 
 def _segment(size: Column, k: Column | int, parts: int) -> tuple[Column, Column]:
@@ -41,20 +56,48 @@ def _segment(size: Column, k: Column | int, parts: int) -> tuple[Column, Column]
     return short * k + earlier_longer, short + F.when(longer >= parts - k, 1).otherwise(0)
 
 
+def edits_allowed(size: Column) -> Column:
+    """How many edits a line of ``size`` characters may be away from a longer one."""
+    return F.least(F.greatest(F.floor(size / CHARS_PER_EDIT), F.lit(1)), F.lit(MOST_EDITS)).cast("int")
+
+
+def _anchored(segment: Column, width: Column) -> Column:
+    """Half of ``segment``, from its first space on if that lies in the first half. Places
+    a few characters apart mostly give the same text, and so one key instead of several."""
+    space = F.call_function("locate", F.lit(" "), segment)
+    half = F.floor(width / 2).cast("int")
+    return F.substring(segment, F.when(space.between(1, half), space).otherwise(1), half + 1)
+
+
 def segment_keys(line: Column) -> Column:
-    """Hashes of the line's halves, and of the halves that a line shorter by one
-    character would have in common with it."""
-    keys = []
-    for shorter in (0, 1):
-        size = F.length(line) - shorter
-        for k in (0, 1):
-            start, length = _segment(size, k, 2)
-            keys.append(F.xxhash64(F.substring(line, start + k * shorter + 1, length), size, F.lit(k)))
-    return F.array(*keys)
+    """Hashes of the line's segments, at each place where a line near it can hold them.
+
+    Segments are as long in all lines of a length class. The first ones are placed from
+    the line's start and the last ones from its end, whichever has fewer edits between.
+    """
+    size = F.length(line)
+    shortest = lambda n: F.greatest(F.floor(n / CHARS_PER_EDIT) * CHARS_PER_EDIT, F.lit(MIN_CHARS)).cast("int")
+
+    def of_class(low: Column) -> Column:
+        edits = edits_allowed(low)
+        width = F.floor(low / (edits + 1)).cast("int")
+
+        def places(k: Column) -> Column:
+            near_start = k <= edits - k
+            start = F.when(near_start, k * width).otherwise(size - (edits - k + 1) * width)
+            reach = F.when(near_start, k).otherwise(edits - k)
+            key = lambda shift: F.xxhash64(_anchored(F.substring(line, start + shift + 1, width), width), low, k)
+            return F.transform(F.sequence(-reach, reach), key)
 
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), places))
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether ``a`` becomes ``b`` by at most ``edits`` single-character edits.
+    classes = F.array_distinct(F.array(shortest(size), shortest(size - edits_allowed(size))))
+    return F.array_distinct(F.flatten(F.transform(classes, of_class)))
+
+
+def within_edits(a: Column, b: Column, edits: int, limit: Column | None = None) -> Column:
+    """Whether ``a`` becomes ``b`` by at most ``edits`` single-character edits, or by at
+    most ``limit``, a number up to ``edits`` that may differ from row to row.
 
     Goes through ``b`` once. For each number of edits up to the limit, one integer holds
     the places in ``a`` that they can have led to: bit ``d`` stands for the place
@@ -77,7 +120,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     start = F.array(*(F.lit((1 << edits) * ((2 << e) - 1)) for e in range(edits + 1)))
     steps = let(F.split(a, ""), lambda letters: F.transform(F.split(b, ""), lambda c, at: equal(letters, c, at)))
     ahead = F.length(a) - F.length(b)
-    reached = F.get(F.aggregate(steps, start, step), F.lit(edits))
+    reached = F.get(F.aggregate(steps, start, step), F.lit(edits) if limit is None else limit)
     return (F.abs(ahead) <= edits) & (reached.bitwiseAND(F.call_function("shiftleft", F.lit(1), ahead + edits)) != 0)
 
 
@@ -119,13 +162,59 @@ def near_links(texts: DataFrame) -> DataFrame:
     return stars.union(whole.join(cut.where("longer = 1"), "key").select("a", "hash")).distinct()
 
 
+def pair_sketch(line: Column) -> Column:
+    """64 bits, each telling whether the pairs of neighbouring letters that hash to it are
+    odd in number. One edit replaces at most two pairs by two others, so it changes at most four bits."""
+    bit = lambda c, after: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(c, after), F.lit(64)))
+    bits = let(F.split(line, ""), lambda letters: F.transform(letters, lambda c, at: bit(c, F.get(letters, at + 1))))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda sketch, b: sketch.bitwiseXOR(b))
+
+
+def _may_be_near(a: Column, b: Column) -> Column:
+    """Whether the lengths and sketches of two lines leave room for a link."""
+    limit = edits_allowed(F.least(a["size"], b["size"]))
+    return (F.abs(a["size"] - b["size"]) <= limit) & (F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= 4 * limit)
+
+
+def _verified(links: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Those of ``links`` whose lines are as near as their length allows."""
+    of = lambda side: texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}"))
+    a, b = F.col("line_a"), F.col("line_b")
+    limit = F.least(edits_allowed(F.least(F.length(a), F.length(b))), F.lit(edits))
+    return links.join(of("a"), "a").join(of("b"), "b").where(within_edits(a, b, edits, limit)).select("a", "b")
+
+
+def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links ``a, b`` that connect all lines of ``texts`` (``hash, line``) as near as
+    their length allows. ``members`` (``key, hash``) tells which lines share a segment."""
+    lines = texts.select("hash", F.struct("hash", F.length("line").alias("size"), pair_sketch(F.col("line")).alias("sketch")).alias("it"))
+    rows = materialize(members.join(materialize(lines, "line-sketches"), "hash").select("key", "it"), "segment-groups")
+    groups = rows.groupBy("key").agg(F.min("it").alias("first"), F.count("*").alias("n")).where("n > 1")
+    rows = rows.join(groups, "key")
+    stars = rows.where((F.col("it.hash") != F.col("first.hash")) & _may_be_near(F.col("first"), F.col("it")))
+    stars = materialize(_verified(stars.select(F.col("first.hash").alias("a"), F.col("it.hash").alias("b")).distinct(), texts, MOST_EDITS), "first-links")
+    linked = stars.select(F.col("a").alias("to"), F.col("b").alias("of"))
+    rows = rows.join(linked, (F.col("first.hash") == F.col("to")) & (F.col("it.hash") == F.col("of")), "left")
+    settled = F.col("of").isNotNull() | (F.col("it.hash") == F.col("first.hash"))
+    rows = materialize(rows.select("key", "it", settled.alias("settled"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-groups")
+    # A crowded group is cut into blocks; each open line meets every block once.
+    every = rows.select("key", F.col("it").alias("other"), F.col("settled").alias("other_settled"), F.pmod("it.hash", "blocks").alias("block"))
+    still_open = rows.where("not settled").select("key", "it", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    once = F.col("other_settled") | (F.col("it.hash") < F.col("other.hash"))
+    pairs = still_open.join(every, ["key", "block"]).where(once & _may_be_near(F.col("it"), F.col("other")))
+    pairs = materialize(pairs.select(F.least("it.hash", "other.hash").alias("a"), F.greatest("it.hash", "other.hash").alias("b")).distinct(), "line-pairs")
+    return stars.union(_verified(pairs, texts, MOST_EDITS))
+
+
 def _near_lines(docs: DataFrame, classes: DataFrame, id: str, text: str) -> DataFrame:
     """``node, component`` (hashes) for lines with another one near them."""
-    wanted = materialize(_shared(classes.select("hash", F.explode("keys").alias("key")), "key").select("hash").distinct(), "line-candidates")
+    members = materialize(_shared(classes.select("hash", F.explode("keys").alias("key")), "key"), "line-candidates")
+    wanted = members.select("hash").distinct()
     texts = materialize(_lines(docs, id, text).join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line")), "candidate-texts")
-    of = lambda side: texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}"))
-    near = near_links(texts).join(of("a"), "a").join(of("b"), "b").where(within_edits(F.col("line_a"), F.col("line_b"), 1))
-    return connected_components(near.select("a", "b"))
+    # Lines that may differ by one edit, and those one character longer.
+    short = texts.where(F.length("line") <= 2 * CHARS_PER_EDIT)
+    long = texts.where(F.length("line") >= 2 * CHARS_PER_EDIT)
+    return connected_components(_verified(near_links(short), short, 1).union(wide_links(members, long)))
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -48,6 +48,40 @@ def test_near_lines_match_all_pairs(spark):
     assert found == dict(enumerate(group))
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(8)
+    base = ["".join(rng.choices(LETTERS, k=rng.choice([97, 99, 100, 101, 149, 151, 200, 203, 251]))) for _ in range(24)]
+    lines = base + [edited(x, rng.randint(1, 7), rng) for x in base for _ in range(3)]
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        size = min(len(lines[a]), len(lines[b]))
+        if abs(len(lines[a]) - len(lines[b])) <= 5 and distance(lines[a], lines[b]) <= max(1, size // 50):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = {r.doc_id: r.repeats[0].first_doc if r.repeats else r.doc_id for r in line_dedup.repeated_lines(documents(spark, list(enumerate(lines)))).collect()}
+    assert found == dict(enumerate(group))
+    assert len(set(group)) < 80
+
+
+def test_lines_with_one_word_changed_are_linked(spark):
+    line = prose(5, 110)
+    words = line.split()
+    other = " ".join([*words[:60], "winter", *words[61:]])
+    found = line_dedup.repeated_lines(documents(spark, [(1, line), (2, other), (3, prose(6, 110))])).collect()
+    assert {r.doc_id: len(r.repeats) for r in found} == {1: 0, 2: 1, 3: 0}
+
+
+def test_crowded_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    rng = random.Random(2)
+    shared = prose(1, 12)
+    lines = [f"{shared} {prose(k, 14)}" for k in range(10, 40)]
+    lines += [edited(x, 1, rng) for x in lines]
+    found = {r.doc_id: r.repeats[0].first_doc if r.repeats else r.doc_id for r in line_dedup.repeated_lines(documents(spark, list(enumerate(lines)))).collect()}
+    assert found == {k: k % 30 for k in range(60)}
+
+
 def test_form_letters_are_not_paired_with_each_other(spark):
     lines = [(k, f"Dear customer, your parcel number {k:06d} has been sent to the address that you gave us.") for k in range(0, 300_000, 1001)]
     texts = documents(spark, [*lines, (1, lines[0][1].replace("000000", "000009"))]).selectExpr("doc_id as hash", "text as line")
