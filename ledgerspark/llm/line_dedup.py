@@ -21,8 +21,8 @@ letter with another name in each copy, so lines that share one are never all pai
   a 64-bit sketch of their letter pairs, in blocks of bounded size, and only what
   passes both becomes a row.
 
-Every link is verified by a bit-parallel edit distance within a band. Only DataFrame
-operations are used, and text is shuffled for candidates alone.
+Every link is verified by an edit distance within a band, bit-parallel where one edit
+is allowed. Only DataFrame operations are used, and text is shuffled for candidates alone.
 
 Of each class of repeated lines the first is kept: that of the smallest document
 id, and there the first line.
@@ -65,8 +65,7 @@ def _anchored(segment: Column, width: Column) -> Column:
     """Half of ``segment``, from its first space on if that lies in the first half. Places
     a few characters apart mostly give the same text, and so one key instead of several."""
     space = F.call_function("locate", F.lit(" "), segment)
-    half = F.floor(width / 2).cast("int")
-    return F.substring(segment, F.when(space.between(1, half), space).otherwise(1), half + 1)
+    return let(space, lambda at: F.substring(segment, F.when(at * 2 <= width, at).otherwise(1), F.shiftright(width, 1) + 1))
 
 
 def segment_keys(line: Column) -> Column:
@@ -75,29 +74,31 @@ def segment_keys(line: Column) -> Column:
     Segments are as long in all lines of a length class. The first ones are placed from
     the line's start and the last ones from its end, whichever has fewer edits between.
     """
-    size = F.length(line)
     shortest = lambda n: F.greatest(F.floor(n / CHARS_PER_EDIT) * CHARS_PER_EDIT, F.lit(MIN_CHARS)).cast("int")
+    length_class = lambda low: F.struct(low.alias("low"), edits_allowed(low).alias("edits"), F.floor(low / (edits_allowed(low) + 1)).cast("int").alias("width"))
 
-    def of_class(low: Column) -> Column:
-        edits = edits_allowed(low)
-        width = F.floor(low / (edits + 1)).cast("int")
+    def segments(size: Column, of: Column) -> Column:
+        def segment(k: Column) -> Column:
+            reach = F.least(k, of["edits"] - k)
+            start = F.when(k == reach, k * of["width"]).otherwise(size - (of["edits"] - k + 1) * of["width"])
+            around = F.substring(line, start - reach + 1, of["width"] + 2 * reach)
+            return F.struct(k.alias("k"), reach.alias("reach"), around.alias("around"))
 
-        def places(k: Column) -> Column:
-            near_start = k <= edits - k
-            start = F.when(near_start, k * width).otherwise(size - (edits - k + 1) * width)
-            reach = F.when(near_start, k).otherwise(edits - k)
-            key = lambda shift: F.xxhash64(_anchored(F.substring(line, start + shift + 1, width), width), low, k)
-            return F.transform(F.sequence(-reach, reach), key)
+        def keys(s: Column) -> Column:
+            key = lambda at: F.xxhash64(let(F.substring(s["around"], at, of["width"]), lambda text: _anchored(text, of["width"])), of["low"], s["k"])
+            return F.transform(F.sequence(F.lit(1), 2 * s["reach"] + 1), key)
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), edits), places))
+        return F.flatten(F.transform(F.transform(F.sequence(F.lit(0), of["edits"]), segment), keys))
 
-    classes = F.array_distinct(F.array(shortest(size), shortest(size - edits_allowed(size))))
-    return F.array_distinct(F.flatten(F.transform(classes, of_class)))
+    def all_keys(size: Column) -> Column:
+        classes = F.transform(F.array_distinct(F.array(shortest(size), shortest(size - edits_allowed(size)))), length_class)
+        return F.array_distinct(F.flatten(F.transform(classes, lambda of: segments(size, of))))
 
+    return let(F.length(line), all_keys)
 
-def within_edits(a: Column, b: Column, edits: int, limit: Column | None = None) -> Column:
-    """Whether ``a`` becomes ``b`` by at most ``edits`` single-character edits, or by at
-    most ``limit``, a number up to ``edits`` that may differ from row to row.
+
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether ``a`` becomes ``b`` by at most ``edits`` single-character edits.
 
     Goes through ``b`` once. For each number of edits up to the limit, one integer holds
     the places in ``a`` that they can have led to: bit ``d`` stands for the place
@@ -120,7 +121,7 @@ def within_edits(a: Column, b: Column, edits: int, limit: Column | None = None)
     start = F.array(*(F.lit((1 << edits) * ((2 << e) - 1)) for e in range(edits + 1)))
     steps = let(F.split(a, ""), lambda letters: F.transform(F.split(b, ""), lambda c, at: equal(letters, c, at)))
     ahead = F.length(a) - F.length(b)
-    reached = F.get(F.aggregate(steps, start, step), F.lit(edits) if limit is None else limit)
+    reached = F.get(F.aggregate(steps, start, step), F.lit(edits))
     return (F.abs(ahead) <= edits) & (reached.bitwiseAND(F.call_function("shiftleft", F.lit(1), ahead + edits)) != 0)
 
 
@@ -176,12 +177,20 @@ def _may_be_near(a: Column, b: Column) -> Column:
     return (F.abs(a["size"] - b["size"]) <= limit) & (F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= 4 * limit)
 
 
-def _verified(links: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Those of ``links`` whose lines are as near as their length allows."""
+def _verified(links: DataFrame, texts: DataFrame, near) -> DataFrame:
+    """Those of ``links`` whose lines ``near`` finds near each other."""
     of = lambda side: texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}"))
-    a, b = F.col("line_a"), F.col("line_b")
-    limit = F.least(edits_allowed(F.least(F.length(a), F.length(b))), F.lit(edits))
-    return links.join(of("a"), "a").join(of("b"), "b").where(within_edits(a, b, edits, limit)).select("a", "b")
+    return links.join(of("a"), "a").join(of("b"), "b").where(near(F.col("line_a"), F.col("line_b"))).select("a", "b")
+
+
+def _one_edit(a: Column, b: Column) -> Column:
+    return within_edits(a, b, 1)
+
+
+def _edits_allowed_apart(a: Column, b: Column) -> Column:
+    """Whether two lines are as near as their length allows, by Spark's own banded distance: for
+    several edits, expressions that keep a band in bits take a hundred times as long."""
+    return F.levenshtein(a, b, MOST_EDITS).between(0, edits_allowed(F.least(F.length(a), F.length(b))))
 
 
 def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -192,7 +201,7 @@ def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     groups = rows.groupBy("key").agg(F.min("it").alias("first"), F.count("*").alias("n")).where("n > 1")
     rows = rows.join(groups, "key")
     stars = rows.where((F.col("it.hash") != F.col("first.hash")) & _may_be_near(F.col("first"), F.col("it")))
-    stars = materialize(_verified(stars.select(F.col("first.hash").alias("a"), F.col("it.hash").alias("b")).distinct(), texts, MOST_EDITS), "first-links")
+    stars = materialize(_verified(stars.select(F.col("first.hash").alias("a"), F.col("it.hash").alias("b")).distinct(), texts, _edits_allowed_apart), "first-links")
     linked = stars.select(F.col("a").alias("to"), F.col("b").alias("of"))
     rows = rows.join(linked, (F.col("first.hash") == F.col("to")) & (F.col("it.hash") == F.col("of")), "left")
     settled = F.col("of").isNotNull() | (F.col("it.hash") == F.col("first.hash"))
@@ -203,7 +212,7 @@ def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     once = F.col("other_settled") | (F.col("it.hash") < F.col("other.hash"))
     pairs = still_open.join(every, ["key", "block"]).where(once & _may_be_near(F.col("it"), F.col("other")))
     pairs = materialize(pairs.select(F.least("it.hash", "other.hash").alias("a"), F.greatest("it.hash", "other.hash").alias("b")).distinct(), "line-pairs")
-    return stars.union(_verified(pairs, texts, MOST_EDITS))
+    return stars.union(_verified(pairs, texts, _edits_allowed_apart))
 
 
 def _near_lines(docs: DataFrame, classes: DataFrame, id: str, text: str) -> DataFrame:
@@ -214,7 +223,7 @@ def _near_lines(docs: DataFrame, classes: DataFrame, id: str, text: str) -> Data
     # Lines that may differ by one edit, and those one character longer.
     short = texts.where(F.length("line") <= 2 * CHARS_PER_EDIT)
     long = texts.where(F.length("line") >= 2 * CHARS_PER_EDIT)
-    return connected_components(_verified(near_links(short), short, 1).union(wide_links(members, long)))
+    return connected_components(_verified(near_links(short), short, _one_edit).union(wide_links(members, long)))
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
