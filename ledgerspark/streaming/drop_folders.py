@@ -1,19 +1,21 @@
 """Consume drop-folder files as they arrive.
 
 The stream's rows are file listings (``file_id, tenant_id, batch_id, path,
-mtime, length``); each micro-batch sends its new reports through the batch
-jobs and keeps one outcome per file. Every write is keyed by the micro-batch
-id and overwrites its own folder, so a replayed micro-batch replaces what it
-wrote instead of appending twice, and a restart from the checkpoint neither
-loses nor repeats a file. Party ledgers that arrive before any directory of
-their tenant wait in the outcomes table and are processed once one arrives.
-After each micro-batch the fused ledger of every tenant that received a
-ledger or a directory is recomputed; readers see each tenant's latest one.
+mtime, length``). Keyed state (``tenant_files``) turns them into tasks: reports
+to extract, party ledgers that wait for a directory of their tenant, and tenants
+whose fused ledger is out of date. Each micro-batch sends its tasks through the
+batch jobs and keeps one outcome per file. It reads the sheets of its own tasks
+only, never the earlier files or outcomes.
+
+Every write is keyed by the micro-batch id and overwrites its own folder, so a
+replayed micro-batch replaces what it wrote instead of appending twice, and a
+restart from the checkpoint neither loses nor repeats a file. A file that is
+listed again is not taken again, whether it passed or failed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,15 +24,35 @@ from ledgerspark.plans import fusion as PF
 from ledgerspark.plans import reports as PR
 from ledgerspark.sources import listing as L
 from ledgerspark.sources.tables import Tables
+from ledgerspark.streaming import tenant_files as TF
 
 LISTING_SCHEMA = "file_id string, tenant_id string, batch_id string, path string, mtime timestamp_ntz, length bigint"
 LISTING_COLUMNS = ["file_id", "tenant_id", "batch_id", "path", "mtime", "length"]
-STREAM_FOLDERS = [*L.REPORT_FOLDERS, L.DIRECTORY_FOLDER]
-FUSION_FOLDERS = [L.ACCOUNT_FOLDER, L.PARTY_FOLDER, L.DIRECTORY_FOLDER]
 OUTCOME_SCHEMA = (
     "file_id string, tenant_id string, folder string, file_type string, status string, "
-    "reference_file_id string, `rows` bigint, waited boolean, arrived timestamp_ntz"
+    "reference_file_id string, first_directory_id string, `rows` bigint, waited boolean, arrived timestamp_ntz"
 )
+AMOUNTS = ["debit", "credit", "solde"]
+EXTRACTS = {
+    "account_entries": L.ACCOUNT_FOLDER,
+    "party_entries": L.PARTY_FOLDER,
+    "journal_codes": L.JOURNAL_FOLDER,
+    "chart_accounts": L.CHART_FOLDER,
+}
+EXTRACT_COLUMNS = [
+    "numero_compte", "libelle_compte", "compte_tiers", "type", "intitule_du_tiers", "centralisateur", "periode",
+    "date_gl", "entite", "compte", "date", "code_journal", "numero_piece", "libelle_ecriture", *AMOUNTS,
+    "intitule_journal", "compte_tresorerie", "intitule_compte", "nature_compte", "classe", "date_tirage",
+]
+FUSED_KEY = ["tenant_id", "account_file_id", "party_file_id"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _schema(texts: list[str], columns: list[str]) -> str:
+    """Text columns, the row number, and further columns typed by name."""
+    typed = [f"`{c}` {'decimal(18,2)' if c in AMOUNTS else 'string'}" for c in columns]
+    return ", ".join([*(f"{c} string" for c in texts), "row_no bigint", *typed])
 
 
 class DropFolderPipeline:
@@ -56,104 +78,52 @@ class DropFolderPipeline:
                 return spark.createDataFrame([], f"{schema}, batch bigint")
             raise
 
-    def seen(self) -> DataFrame:
-        """Every listing row consumed so far."""
-        return self._read("seen", LISTING_SCHEMA).drop("batch")
-
     def outcomes_log(self) -> DataFrame:
         return self._read("outcomes", OUTCOME_SCHEMA)
 
     # -- one micro-batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.tables.spark
-        routes = self.tables.drop_folders.select("folder", "file_type")
-        new = L.drop_workbooks(batch.select(*LISTING_COLUMNS)).filter(F.col("folder").isin(*STREAM_FOLDERS))
-        new.select(*LISTING_COLUMNS).write.mode("overwrite").parquet(self._path("seen", batch_id))
-
-        seen = self.seen()
-        view = self.tables.with_files(seen)
-        seen_parts = L.drop_workbooks(seen)
-        dirs = seen_parts.filter(F.col("folder") == L.DIRECTORY_FOLDER).select(
-            "tenant_id", F.col("file_id").alias("dir_id"), F.col("mtime").alias("dir_mtime"), F.col("path").alias("dir_path")
-        )
-        this_batch = spark.read.parquet(self._path("seen", batch_id))
-        reports_new = L.drop_workbooks(this_batch).filter(F.col("folder").isin(*L.REPORT_FOLDERS))
-
-        # Party ledgers still waiting after earlier micro-batches.
-        log = self.outcomes_log().filter(F.col("batch") < batch_id)
-        latest = L.latest_by(log, ["file_id"], [F.col("batch").desc()])
-        waiting = latest.filter(F.col("status") == "SKIPPED").select("file_id")
-        pending = seen_parts.join(waiting, "file_id", "left_semi")
-        candidates = reports_new.unionByName(pending).dropDuplicates(["file_id"])
-
-        outcomes = self._judge(candidates, dirs, routes)
-        outcomes = outcomes.join(waiting.withColumn("_was_waiting", F.lit(True)), "file_id", "left")
-        outcomes = outcomes.withColumn("waited", F.col("waited") | F.coalesce(F.col("_was_waiting"), F.lit(False))).drop(
-            "_was_waiting"
-        )
-        outcomes = outcomes.persist()
+        # Written first: the state is updated once, however often the tasks are read.
+        batch.write.mode("overwrite").parquet(self._path("tasks", batch_id))
+        tasks = self.tables.spark.read.parquet(self._path("tasks", batch_id))
+        listed = tasks.withColumns({"batch_id": F.lit(None).cast("string"), "length": F.lit(None).cast("bigint")})
+        view = self.tables.with_files(listed.select(*LISTING_COLUMNS).distinct()).with_few_sheets(tasks)
+
+        outcomes = self._judge(view, L.with_path_parts(tasks.filter(F.col("task") == TF.EXTRACT))).persist()
         try:
             counts = self._extract(view, outcomes, batch_id)
-            final = outcomes.join(counts, "file_id", "left").select(
-                "file_id", "tenant_id", "folder", "file_type", "status", "reference_file_id",
-                F.when(F.col("status") == "SUCCESS", F.coalesce(F.col("_rows"), F.lit(0))).otherwise(F.lit(0))
-                .cast("bigint").alias("rows"),
-                "waited", "arrived",
-            )
-            final.write.mode("overwrite").parquet(self._path("outcomes", batch_id))
+            final = outcomes.join(counts, "file_id", "left").withColumn("rows", F.coalesce("_rows", F.lit(0)).cast("bigint"))
+            final.drop("_rows").write.mode("overwrite").parquet(self._path("outcomes", batch_id))
         finally:
             outcomes.unpersist()
 
-        changed = this_batch.transform(L.drop_workbooks).filter(F.col("folder").isin(*FUSION_FOLDERS)).select("tenant_id")
-        self.refresh_fusion(view, changed, batch_id)
-
-    def _judge(self, candidates: DataFrame, dirs: DataFrame, routes: DataFrame) -> DataFrame:
-        """Status and directory of each candidate report."""
-        is_party = F.col("folder") == L.PARTY_FOLDER
-        first_dir = dirs.groupBy("tenant_id").agg(F.min("dir_mtime").alias("first_dir_mtime"))
-        parties = candidates.filter(is_party).select("file_id", "tenant_id", "mtime").join(first_dir, "tenant_id", "left")
-        # The directory used is the newest one listed no later than the later
-        # of the ledger's arrival and the tenant's first directory.
-        bound = F.greatest(F.col("mtime"), F.col("first_dir_mtime"))
-        # Ledgers and directories of a tenant in time order, directories first.
-        events = dirs.select("tenant_id", F.col("dir_mtime").alias("at"), F.lit(0).alias("turn"), "dir_path", "dir_id").unionByName(
-            parties.select("tenant_id", bound.alias("at"), F.lit(1).alias("turn"), "file_id", "mtime", "first_dir_mtime"), allowMissingColumns=True
-        )
-        so_far = Window.partitionBy("tenant_id").orderBy("at", "turn", "dir_path").rowsBetween(Window.unboundedPreceding, 0)
-        ref = events.withColumn("reference_file_id", F.last("dir_id", ignorenulls=True).over(so_far)).filter(F.col("turn") == 1).select(
-            "file_id",
-            "reference_file_id",
-            (F.col("first_dir_mtime").isNull() | (F.col("first_dir_mtime") > F.col("mtime"))).alias("waited"),
-        )
-        grid_files = candidates.select("file_id")
-        cells = self.tables.cells.join(grid_files, "file_id", "left_semi")
-        readable = cells.select("file_id").distinct().withColumn("_readable", F.lit(True))
-        top = cells.filter(F.col("row_no") < 15)
+        newest = tasks.filter(F.col("task") == TF.FUSE).select("file_id")
+        self.refresh_fusion(view.with_files(view.files.join(newest, "file_id", "left_semi")), batch_id)
+
+    def _judge(self, view: Tables, reports: DataFrame) -> DataFrame:
+        """Status of each report."""
+        routes = self.tables.drop_folders.select("folder", "file_type").dropDuplicates(["folder"])
+        top = F.col("row_no") < 15
         c0 = F.get(F.col("cells"), 0)
         c1 = F.lower(F.coalesce(F.get(F.col("cells"), 1), F.lit("")))
-        flags = top.groupBy("file_id").agg(
-            F.max(c0 == "Code").alias("journal_header"), F.max((c0 == "Type") & c1.contains("compte")).alias("chart_header")
-        )
-        j = (
-            candidates.join(F.broadcast(routes), "folder", "left")
-            .join(ref, "file_id", "left")
-            .join(readable, "file_id", "left")
-            .join(flags, "file_id", "left")
-        )
-        no_header = ((F.col("folder") == L.JOURNAL_FOLDER) & ~F.coalesce(F.col("journal_header"), F.lit(False))) | (
-            (F.col("folder") == L.CHART_FOLDER) & ~F.coalesce(F.col("chart_header"), F.lit(False))
+        sheets = R.grid_of(view.cells, reports).groupBy("file_id").agg(
+            F.max(top & (c0 == "Code")).alias("journal_header"),
+            F.max(top & (c0 == "Type") & c1.contains("compte")).alias("chart_header"),
+            F.lit(True).alias("readable"),
         )
+        header = F.when(F.col("folder") == L.JOURNAL_FOLDER, F.col("journal_header")).when(
+            F.col("folder") == L.CHART_FOLDER, F.col("chart_header")
+        ).otherwise(F.col("readable"))
         status = (
-            F.when(is_party & F.col("reference_file_id").isNull(), F.lit("SKIPPED"))
-            .when(F.col("_readable").isNull() | no_header, F.lit("ERROR"))
-            .otherwise(F.lit("SUCCESS"))
+            F.when((F.col("folder") == L.PARTY_FOLDER) & F.col("reference_file_id").isNull(), "SKIPPED")
+            .when(F.coalesce(header, F.lit(False)), "SUCCESS")
+            .otherwise("ERROR")
         )
-        return j.select(
-            "file_id", "tenant_id", "folder", "file_type", status.alias("status"),
-            F.when(is_party, F.col("reference_file_id")).alias("reference_file_id"),
-            F.coalesce(F.col("waited"), F.lit(False)).alias("waited"),
-            F.col("mtime").alias("arrived"),
+        # The routing table has one row per folder, whatever the data.
+        return reports.join(F.broadcast(routes), "folder", "left").join(sheets, "file_id", "left").select(
+            "file_id", "tenant_id", "folder", "file_type", status.alias("status"), "reference_file_id",
+            "first_directory_id", "waited", F.col("mtime").alias("arrived"),
         )
 
     def _extract(self, view: Tables, outcomes: DataFrame, batch_id: int) -> DataFrame:
@@ -189,17 +159,15 @@ class DropFolderPipeline:
             out = out.unionByName(c)
         return out
 
-    def refresh_fusion(self, view: Tables, changed_tenants: DataFrame, batch_id: int) -> None:
-        """Recompute the fused ledger of tenants whose inputs changed.
+    def refresh_fusion(self, newest: Tables, batch_id: int) -> None:
+        """Recompute the fused ledger of the tenants whose files ``newest`` lists.
 
         The rows and the list of tenants are written under the micro-batch
         id, so a tenant whose new result is empty has no rows afterwards.
         """
-        tenants = changed_tenants.distinct()
-        scoped = view.with_files(view.files.join(tenants, "tenant_id", "left_semi"))
-        PF.fuse_newest(scoped).write.mode("overwrite").parquet(self._path("fused", batch_id))
+        PF.fuse_newest(newest).write.mode("overwrite").parquet(self._path("fused", batch_id))
         # Written last: readers switch to this batch once its rows are there.
-        tenants.write.mode("overwrite").parquet(self._path("refreshed", batch_id))
+        newest.files.select("tenant_id").distinct().write.mode("overwrite").parquet(self._path("refreshed", batch_id))
 
     # -- results
 
@@ -207,31 +175,36 @@ class DropFolderPipeline:
         """One row per consumed report: its latest outcome."""
         return L.latest_by(self.outcomes_log(), ["file_id"], [F.col("batch").desc()]).drop("batch")
 
-    def first_outcomes(self) -> DataFrame:
-        return L.latest_by(self.outcomes_log(), ["file_id"], [F.col("batch").asc()]).drop("batch")
-
     def processed_log(self) -> DataFrame:
         """Files consumed once, passed or failed; waiting ledgers are absent."""
         final = self.final_outcomes().filter(F.col("status").isin("SUCCESS", "ERROR"))
         return final.select("file_id", "file_type", (F.col("status") == "SUCCESS").alias("success"))
 
     def pending_ledgers(self) -> DataFrame:
-        """Party ledgers that arrived before any directory of their tenant."""
-        waited = self.first_outcomes().filter(F.col("waited") & (F.col("folder") == L.PARTY_FOLDER))
-        dirs = L.drop_workbooks(self.seen()).filter(F.col("folder") == L.DIRECTORY_FOLDER)
-        first = L.latest_by(dirs, ["tenant_id"], [F.col("mtime").asc(), F.col("path").asc()]).select(
-            "tenant_id", F.col("file_id").alias("directory_file_id")
+        """Party ledgers that arrived before any directory of their tenant,
+        with the directory that ended their wait."""
+        return self.final_outcomes().filter("waited").select(
+            "file_id", "tenant_id", "arrived", F.col("first_directory_id").alias("directory_file_id"),
+            F.col("first_directory_id").isNotNull().alias("processed"),
         )
-        return waited.join(first, "tenant_id", "left").select(
-            "file_id", "tenant_id", "arrived", "directory_file_id",
-            F.col("directory_file_id").isNotNull().alias("processed"),
+
+    def file_extracts(self) -> DataFrame:
+        """Every extracted row with the micro-batch that wrote it. Columns that
+        a report type lacks are null."""
+        found = None
+        for name, folder in EXTRACTS.items():
+            rows = self._read(f"extracts/{name}", _schema(["tenant_id", "file_id"], EXTRACT_COLUMNS))
+            rows = rows.withColumn("folder", F.lit(folder))
+            found = rows if found is None else found.unionByName(rows)
+        routes = self.tables.drop_folders.select("folder", "file_type").dropDuplicates(["folder"])
+        return found.join(F.broadcast(routes), "folder", "left").select(
+            F.col("batch").alias("micro_batch"), "tenant_id", "file_id", "row_no", "file_type", *EXTRACT_COLUMNS
         )
 
     def fused(self) -> DataFrame:
         """Each tenant's fused ledger as of its latest refresh."""
         latest = self._read("refreshed", "tenant_id string").groupBy("tenant_id").agg(F.max("batch").alias("batch"))
-        schema = ", ".join(f"{name} {kind}" for name, kind in PF.fuse_newest(self.tables).dtypes)
-        return self._read("fused", schema).join(latest, ["tenant_id", "batch"]).drop("batch")
+        return self._read("fused", _schema(FUSED_KEY, PF.FUSED_COLUMNS)).join(latest, ["tenant_id", "batch"]).drop("batch")
 
 
 def start(
@@ -242,9 +215,17 @@ def start(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the stream: once over what is available, or polling each minute."""
-    writer = listing_stream.writeStream.foreachBatch(pipeline).option("checkpointLocation", checkpoint)
+    writer = TF.tasks(listing_stream).writeStream.foreachBatch(pipeline).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    # Keyed state needs this store. A query keeps the settings it was started
+    # with, so the session's own setting is put back.
+    conf = listing_stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def listing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -253,5 +234,6 @@ def listing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     return (
         spark.readStream.schema(LISTING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True)
         .parquet(folder)
     )

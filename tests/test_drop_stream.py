@@ -1,41 +1,119 @@
-"""The state that the drop-folder stream keeps, checked without running a stream."""
+"""The drop-folder stream: its memory of each tenant's files, and what it keeps of files it has seen."""
 
 import datetime as dt
+import random
+from types import SimpleNamespace
+
+from pyspark.sql import Row
 
 from ledgerspark.plans import fusion
+from ledgerspark.plans import reports
 from ledgerspark.session import new_work_dir
 from ledgerspark.sources import listing as L
 from ledgerspark.sources.tables import Tables
 from ledgerspark.streaming import drop_folders as S
+from ledgerspark.streaming import tenant_files as TF
 
 
-def _file(name, folder, day, tenant="t1"):
-    return (name, tenant, None, f"/srv/inbox/{tenant}/{folder}/{name}.xlsx", dt.datetime(2024, 1, day), 1)
+class MemoryMap(dict):
+    """A map or value state held in a dictionary."""
 
+    containsKey = dict.__contains__
+    getValue = dict.get
+    updateValue = dict.__setitem__
 
-def test_an_unreadable_newest_ledger_leaves_no_stale_fusion(spark, data_dir):
-    t = Tables(spark, f"{data_dir}/sf0.001")
-    before = fusion.fuse_newest(t)
-    tenants = sorted(r.tenant_id for r in before.select("tenant_id").distinct().collect())
-    pipeline = S.DropFolderPipeline(t, new_work_dir(spark, "stream-state"))
-    pipeline.refresh_fusion(t, t.files.select("tenant_id"), 0)
-    assert pipeline.fused().count() == before.count() > 0
-    # A newer account ledger without any cells arrives for the first tenant.
-    late = spark.createDataFrame([("late", tenants[0], None, f"/srv/inbox/{tenants[0]}/{L.ACCOUNT_FOLDER}/late.xlsx", dt.datetime(2090, 1, 1), 1)], S.LISTING_SCHEMA)
-    view = t.with_files(t.files.select(*S.LISTING_COLUMNS).unionByName(late))
-    pipeline.refresh_fusion(view, late.select("tenant_id"), 1)
-    assert sorted(r.tenant_id for r in pipeline.fused().select("tenant_id").distinct().collect()) == tenants[1:]
-
-
-def test_party_ledgers_take_the_newest_directory_so_far(spark, data_dir):
+    def exists(self):
+        return () in self
+
+    def get(self):
+        return self[()]
+
+    def update(self, value):
+        self[()] = value
+
+
+def _memory():
+    state = TF.TenantFiles()
+    state.init(SimpleNamespace(getMapState=lambda *_: MemoryMap(), getValueState=lambda *_: MemoryMap()))
+    return state
+
+
+def _listed(name, folder, day):
+    return Row(file_id=name, folder=folder, path=f"/in/{folder}/{name}.xlsx", mtime=f"2024-01-{day:02d} 00:00:00")
+
+
+def _newest(files):
+    return max(files, key=lambda f: (f.mtime, f.path)).file_id
+
+
+def test_party_ledgers_take_the_newest_directory_so_far():
+    rng = random.Random(5)
+    for _ in range(200):
+        files = [_listed(f"f{i}", rng.choice([L.PARTY_FOLDER, L.DIRECTORY_FOLDER, L.ACCOUNT_FOLDER]), rng.randint(1, 9)) for i in range(12)]
+        state, paired, fused = _memory(), {}, {}
+        for first, last in [(1, 3), (4, 4), (5, 9)]:
+            arrived = [f for f in files if first <= int(f.mtime[8:10]) <= last]
+            rng.shuffle(arrived)
+            for task in state.handleInputRows(("t",), iter(arrived + arrived[:2]), None):
+                if task.task == TF.EXTRACT:
+                    paired[task.file_id] = (task.reference_file_id, task.first_directory_id, task.waited)
+                elif task.task == TF.FUSE:
+                    fused[task.path.split("/")[2]] = task.file_id
+        directories = [f for f in files if f.folder == L.DIRECTORY_FOLDER]
+        for ledger in (f for f in files if f.folder == L.PARTY_FOLDER):
+            expected = (None, None, True)
+            if directories:
+                first = min(directories, key=lambda f: (f.mtime, f.path))
+                until = max(ledger.mtime, first.mtime)
+                expected = (_newest([d for d in directories if d.mtime <= until]), first.file_id, first.mtime > ledger.mtime)
+            assert paired[ledger.file_id] == expected
+        assert fused == {folder: _newest([f for f in files if f.folder == folder]) for folder in {f.folder for f in files}}
+
+
+def test_a_ledger_listed_late_takes_the_directory_of_its_time():
+    state = _memory()
+    for directory in [_listed("d1", L.DIRECTORY_FOLDER, 1), _listed("d5", L.DIRECTORY_FOLDER, 5), _listed("d9", L.DIRECTORY_FOLDER, 9)]:
+        list(state.handleInputRows(("t",), iter([directory]), None))
+    task = next(state.handleInputRows(("t",), iter([_listed("late", L.PARTY_FOLDER, 6)]), None))
+    assert (task.file_id, task.reference_file_id, task.waited) == ("late", "d5", False)
+
+
+def test_files_are_taken_once_and_party_ledgers_wait(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
-    pipeline = S.DropFolderPipeline(t, new_work_dir(spark, "stream-state"))
-    ledgers = [_file("early", L.PARTY_FOLDER, 1), _file("mid", L.PARTY_FOLDER, 5), _file("late", L.PARTY_FOLDER, 9), _file("alone", L.PARTY_FOLDER, 9, "t2")]
-    folders = [_file("dir1", L.DIRECTORY_FOLDER, 3), _file("dir2", L.DIRECTORY_FOLDER, 5), _file("dir3", L.DIRECTORY_FOLDER, 20)]
-    dirs = L.drop_workbooks(spark.createDataFrame(folders, S.LISTING_SCHEMA)).selectExpr("tenant_id", "file_id as dir_id", "mtime as dir_mtime", "path as dir_path")
-    routes = t.drop_folders.select("folder", "file_type")
-    judged = pipeline._judge(L.drop_workbooks(spark.createDataFrame(ledgers, S.LISTING_SCHEMA)), dirs, routes).collect()
-    # None of these files has cells, so those with a directory are errors.
-    assert {r.file_id: (r.reference_file_id, r.waited, r.status) for r in judged} == {
-        "early": ("dir1", True, "ERROR"), "mid": ("dir2", False, "ERROR"), "late": ("dir2", False, "ERROR"), "alone": (None, True, "SKIPPED"),
-    }
+    pair = fusion.newest_pairs(t).orderBy("tenant_id").first()
+    directory = L.newest_in_folder(t.files, L.DIRECTORY_FOLDER).filter(f"tenant_id = '{pair.tenant_id}'").first().file_id
+    base = new_work_dir(spark, "stream-test")
+    pipeline = S.DropFolderPipeline(t, f"{base}/state")
+
+    def arrive(number, *files):
+        rows = [(i, pair.tenant_id, None, f"/in/{folder}/{i}.xlsx", dt.datetime(2024, 1, number), 1) for i, folder in files]
+        spark.createDataFrame(rows, S.LISTING_SCHEMA).coalesce(1).write.parquet(f"{base}/arrivals/{number}")
+        # Each arrival is taken by a new run of the stream.
+        S.start(S.listing_stream(spark, f"{base}/arrivals"), pipeline, f"{base}/checkpoint").awaitTermination()
+        return {r.file_id: (r.status, r.reference_file_id) for r in pipeline.final_outcomes().collect()}
+
+    account, party = (pair.account_file_id, L.ACCOUNT_FOLDER), (pair.party_file_id, L.PARTY_FOLDER)
+    unreadable = ("no-cells", L.CHART_FOLDER)
+    before = {account[0]: ("SUCCESS", None), party[0]: ("SKIPPED", None), "no-cells": ("ERROR", None)}
+    assert arrive(1, account, party, unreadable) == before
+    assert arrive(2, account, party, unreadable) == before
+    assert {(r.file_id, r.success) for r in pipeline.processed_log().collect()} == {(account[0], True), ("no-cells", False)}
+    assert pipeline.fused().count() == 0
+    assert arrive(3, (directory, L.DIRECTORY_FOLDER)) == {**before, party[0]: ("SUCCESS", directory)}
+
+    times = {r.file_id: r["count"] for r in pipeline.outcomes_log().groupBy("file_id").count().collect()}
+    assert times == {account[0]: 1, "no-cells": 1, party[0]: 2}
+    waited = pipeline.pending_ledgers().collect()
+    assert [(r.file_id, r.directory_file_id, r.processed) for r in waited] == [(party[0], directory, True)]
+
+    extracts = pipeline.file_extracts()
+    for file_id, extract in [(account[0], reports.account_ledger_extract), (party[0], reports.party_ledger_extract)]:
+        expected = extract(spark, t.root).filter(f"file_id = '{file_id}'")
+        found = extracts.filter(f"file_id = '{file_id}'").select(*expected.columns)
+        assert expected.count() > 0 and sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    expected = fusion.grid_ledger_fusion(spark, t.root).filter(f"tenant_id = '{pair.tenant_id}'")
+    assert sorted(pipeline.fused().select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
+
+    # A newer account ledger that can't be read leaves no stale fused ledger.
+    assert arrive(4, ("later", L.ACCOUNT_FOLDER))["later"] == ("ERROR", None)
+    assert pipeline.fused().count() == 0
