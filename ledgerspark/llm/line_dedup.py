@@ -17,9 +17,9 @@ letter with another name in each copy, so lines that share one are never all pai
   one of ``WINDOWS`` windows, and what is left by that window's text without one
   character. The rows grow in proportion to the lines.
 * Longer lines are linked to the first line of their group where they are near it.
-  Two such lines need no link of their own. All others are compared by length and by
-  a 64-bit sketch of their letter pairs, in blocks of bounded size, and only what
-  passes both becomes a row.
+  Two such lines need no link of their own. Lines of a crowded group are grouped anew
+  by their rarest phrases. All others are compared by length and by a 256-bit sketch of
+  their letter pairs, in blocks of bounded size, and only what passes both becomes a row.
 
 Every link is verified by an edit distance within a band, bit-parallel where one edit
 is allowed. Only DataFrame operations are used, and text is shuffled for candidates alone.
@@ -30,7 +30,7 @@ id, and there the first line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.common import free_name, let
@@ -47,6 +47,12 @@ MOST_EDITS = 8
 WINDOWS = 16
 #: Lines of a group that are compared with the others in one task.
 BLOCK = 1024
+#: Groups of more blocks are grouped anew. A line is then in up to 33 groups, so fewer blocks are cheaper as they are.
+CROWDED = 32
+#: Other lines that each line is compared with before the rest.
+CLOSEST = 4
+#: Words of 64 bits in the sketch of a line.
+SKETCH_WORDS = 4
 
 
 def _segment(size: Column, k: Column | int, parts: int) -> tuple[Column, Column]:
@@ -164,17 +170,25 @@ def near_links(texts: DataFrame) -> DataFrame:
 
 
 def pair_sketch(line: Column) -> Column:
-    """64 bits, each telling whether the pairs of neighbouring letters that hash to it are
-    odd in number. One edit replaces at most two pairs by two others, so it changes at most four bits."""
-    bit = lambda c, after: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(c, after), F.lit(64)))
-    bits = let(F.split(line, ""), lambda letters: F.transform(letters, lambda c, at: bit(c, F.get(letters, at + 1))))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda sketch, b: sketch.bitwiseXOR(b))
+    """256 bits, each telling whether the pairs of neighbouring letters that hash to it are odd in
+    number. One edit replaces at most two pairs by two others, so it changes at most four bits."""
+    pairs = let(F.split(line, ""), lambda letters: F.transform(letters, lambda c, at: F.pmod(F.hash(c, F.get(letters, at + 1)), F.lit(64 * SKETCH_WORDS))))
+
+    def word(hashes: Column, k: int) -> Column:
+        bit = lambda h: F.when(F.shiftright(h, 6) == k, F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63))).otherwise(F.lit(0).cast("long"))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda sketch, h: sketch.bitwiseXOR(bit(h))).alias(f"bits{k}")
+
+    return let(pairs, lambda hashes: F.struct(*(word(hashes, k) for k in range(SKETCH_WORDS))))
+
+
+def _bits_apart(a: Column, b: Column) -> Column:
+    return sum((F.bit_count(a["sketch"][f"bits{k}"].bitwiseXOR(b["sketch"][f"bits{k}"])) for k in range(SKETCH_WORDS)), F.lit(0))
 
 
 def _may_be_near(a: Column, b: Column) -> Column:
     """Whether the lengths and sketches of two lines leave room for a link."""
     limit = edits_allowed(F.least(a["size"], b["size"]))
-    return (F.abs(a["size"] - b["size"]) <= limit) & (F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= 4 * limit)
+    return (F.abs(a["size"] - b["size"]) <= limit) & (_bits_apart(a, b) <= 4 * limit)
 
 
 def _verified(links: DataFrame, texts: DataFrame, near) -> DataFrame:
@@ -193,11 +207,10 @@ def _edits_allowed_apart(a: Column, b: Column) -> Column:
     return F.levenshtein(a, b, MOST_EDITS).between(0, edits_allowed(F.least(F.length(a), F.length(b))))
 
 
-def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links ``a, b`` that connect all lines of ``texts`` (``hash, line``) as near as
-    their length allows. ``members`` (``key, hash``) tells which lines share a segment."""
-    lines = texts.select("hash", F.struct("hash", F.length("line").alias("size"), pair_sketch(F.col("line")).alias("sketch")).alias("it"))
-    rows = materialize(members.join(materialize(lines, "line-sketches"), "hash").select("key", "it"), "segment-groups")
+def _first_links(members: DataFrame, lines: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For groups of lines (``key, hash``): verified links ``a, b`` from each group's first line, and
+    the rows of the groups, ``settled`` where a line is so linked and needs no other link to those that are."""
+    rows = materialize(members.join(lines, "hash").select("key", "it"), "segment-groups")
     groups = rows.groupBy("key").agg(F.min("it").alias("first"), F.count("*").alias("n")).where("n > 1")
     rows = rows.join(groups, "key")
     stars = rows.where((F.col("it.hash") != F.col("first.hash")) & _may_be_near(F.col("first"), F.col("it")))
@@ -205,14 +218,60 @@ def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     linked = stars.select(F.col("a").alias("to"), F.col("b").alias("of"))
     rows = rows.join(linked, (F.col("first.hash") == F.col("to")) & (F.col("it.hash") == F.col("of")), "left")
     settled = F.col("of").isNotNull() | (F.col("it.hash") == F.col("first.hash"))
-    rows = materialize(rows.select("key", "it", settled.alias("settled"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-groups")
-    # A crowded group is cut into blocks; each open line meets every block once.
+    return stars, materialize(rows.select("key", "it", settled.alias("settled"), F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-groups")
+
+
+def rare_phrases(texts: DataFrame) -> DataFrame:
+    """Groups ``key, hash`` of the lines of ``texts`` by their rarest phrases of three words, such
+    that any two lines as near as their length allows have a group in common.
+
+    One edit touches two words at most, and so four phrases. Of two near lines, each thus lacks at
+    most four of the other's phrases for each edit, and they share one of the rarest that are one
+    more than that. Lines with no more phrases than that form a group of their own.
+    """
+    words = F.split("line", " ")
+    phrases = let(words, lambda w: F.array_distinct(F.transform(w, lambda word, at: F.xxhash64(word, F.get(w, at + 1), F.get(w, at + 2)))))
+    found = texts.select("hash", (4 * edits_allowed(F.length("line"))).alias("lacking"), F.explode(phrases).alias("key"))
+    found = materialize(found, "line-phrases")
+    counted = found.join(found.groupBy("key").agg(F.count("*").alias("n")), "key")
+    lines = counted.groupBy("hash", "lacking").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("phrases"))
+    rarest = lines.select("hash", F.explode(F.slice("phrases", 1, F.col("lacking") + 1)).alias("phrase")).where("phrase.n > 1")
+    few = lines.where(F.size("phrases") <= F.col("lacking")).select(F.lit(0).cast("long").alias("key"), "hash")
+    return rarest.select("phrase.key", "hash").union(few)
+
+
+def _joining_links(pairs: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links that, with the ``known`` ones, connect all near lines among ``pairs`` (``a, b,
+    apart``). Each line is first compared with the closest others by sketch; of the rest, only
+    pairs that this leaves in different components are compared."""
+    sides = pairs.union(pairs.select("b", "a", "apart"))
+    closest = sides.withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))).where(F.col("rank") <= CLOSEST)
+    closest = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = materialize(known.union(_verified(closest, texts, _edits_allowed_apart)), "closest-links")
+    parts = materialize(connected_components(found), "line-parts")
+    part = lambda side: parts.select(F.col("node").alias(side), F.col("component").alias(f"part_{side}"))
+    unjoined = F.coalesce("part_a", "a") != F.coalesce("part_b", "b")
+    rest = materialize(pairs.join(part("a"), "a", "left").join(part("b"), "b", "left").where(unjoined).select("a", "b"), "unjoined-pairs")
+    return found.union(_verified(rest, texts, _edits_allowed_apart))
+
+
+def wide_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Verified links ``a, b`` that connect all lines of ``texts`` (``hash, line``) as near as
+    their length allows. ``members`` (``key, hash``) tells which lines share a segment."""
+    lines = materialize(texts.select("hash", F.struct("hash", F.length("line").alias("size"), pair_sketch(F.col("line")).alias("sketch")).alias("it")), "line-sketches")
+    stars, rows = _first_links(members, lines, texts)
+    # Crowded groups share a passage that many lines hold. Their lines are grouped anew by what is rare in them.
+    crowded = rows.join(rows.where((F.col("blocks") > CROWDED) & ~F.col("settled")).select("key").distinct(), "key", "left_semi")
+    crowded = materialize(texts.join(crowded.select("it.hash").distinct(), "hash", "left_semi"), "crowded-lines")
+    more_stars, regrouped = _first_links(rare_phrases(crowded), lines, texts)
+    rows = rows.where(F.col("blocks") <= CROWDED).union(regrouped)
+    # Groups are cut into blocks; each open line meets every block once.
     every = rows.select("key", F.col("it").alias("other"), F.col("settled").alias("other_settled"), F.pmod("it.hash", "blocks").alias("block"))
     still_open = rows.where("not settled").select("key", "it", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     once = F.col("other_settled") | (F.col("it.hash") < F.col("other.hash"))
     pairs = still_open.join(every, ["key", "block"]).where(once & _may_be_near(F.col("it"), F.col("other")))
-    pairs = materialize(pairs.select(F.least("it.hash", "other.hash").alias("a"), F.greatest("it.hash", "other.hash").alias("b")).distinct(), "line-pairs")
-    return stars.union(_verified(pairs, texts, _edits_allowed_apart))
+    pairs = materialize(pairs.select(F.least("it.hash", "other.hash").alias("a"), F.greatest("it.hash", "other.hash").alias("b"), _bits_apart(F.col("it"), F.col("other")).alias("apart")).distinct(), "line-pairs")
+    return _joining_links(pairs, stars.union(more_stars), texts)
 
 
 def _near_lines(docs: DataFrame, classes: DataFrame, id: str, text: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import line_dedup
@@ -48,7 +49,10 @@ def test_near_lines_match_all_pairs(spark):
     assert found == dict(enumerate(group))
 
 
-def test_longer_lines_may_differ_by_more_edits(spark):
+@pytest.mark.parametrize("block", [1024, 2])
+def test_longer_lines_may_differ_by_more_edits(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
+    monkeypatch.setattr(line_dedup, "CROWDED", block // 2)
     rng = random.Random(8)
     base = ["".join(rng.choices(LETTERS, k=rng.choice([97, 99, 100, 101, 149, 151, 200, 203, 251]))) for _ in range(24)]
     lines = base + [edited(x, rng.randint(1, 7), rng) for x in base for _ in range(3)]
@@ -72,8 +76,9 @@ def test_lines_with_one_word_changed_are_linked(spark):
     assert {r.doc_id: len(r.repeats) for r in found} == {1: 0, 2: 1, 3: 0}
 
 
-def test_crowded_groups_are_compared_in_blocks(spark, monkeypatch):
+def test_crowded_groups_are_grouped_anew(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    monkeypatch.setattr(line_dedup, "CROWDED", 1)
     rng = random.Random(2)
     shared = prose(1, 12)
     lines = [f"{shared} {prose(k, 14)}" for k in range(10, 40)]
