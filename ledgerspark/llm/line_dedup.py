@@ -53,6 +53,8 @@ CROWDED = 32
 CLOSEST = 4
 #: Words of 64 bits in the sketch of a line.
 SKETCH_WORDS = 4
+#: Lengths by which the common ends of two lines are measured.
+STRIDES = (2048, 1024, 512, 256, 128, 64, 32, 16)
 
 
 def _segment(size: Column, k: Column | int, parts: int) -> tuple[Column, Column]:
@@ -201,10 +203,21 @@ def _one_edit(a: Column, b: Column) -> Column:
     return within_edits(a, b, 1)
 
 
+def _after_common_start(a: Column, b: Column) -> Column:
+    """``a`` and ``b`` without the text that both begin with, but for its last few characters, and turned round."""
+    equal = lambda at, step: F.substring(a, at + 1, step) == F.substring(b, at + 1, step)
+    common = F.aggregate(F.array(*(F.lit(s) for s in STRIDES)), F.lit(0), lambda at, step: at + F.when(equal(at, step), step).otherwise(0))
+    rest = lambda line, at: F.reverse(F.substring(line, at + 1, F.length(line)))
+    return let(common, lambda at: F.struct(rest(a, at).alias("a"), rest(b, at).alias("b")))
+
+
 def _edits_allowed_apart(a: Column, b: Column) -> Column:
     """Whether two lines are as near as their length allows, by Spark's own banded distance: for
-    several edits, expressions that keep a band in bits take a hundred times as long."""
-    return F.levenshtein(a, b, MOST_EDITS).between(0, edits_allowed(F.least(F.length(a), F.length(b))))
+    several edits, expressions that keep a band in bits take a hundred times as long. Its time grows
+    with the square of the length, so what the lines have in common at both ends is left out first."""
+    middle = let(_after_common_start(a, b), lambda s: _after_common_start(s["a"], s["b"]))
+    edits = let(middle, lambda s: F.levenshtein(s["a"], s["b"], MOST_EDITS))
+    return let(edits, lambda n: n.between(0, edits_allowed(F.least(F.length(a), F.length(b)))))
 
 
 def _first_links(members: DataFrame, lines: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
