@@ -1,10 +1,15 @@
 """Nested exports, period replacement and the warehouse load over the odd tables
 (nulls, repeated rows and repeated keys)."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import fusion, reports, warehouse
+from ledgerspark.plans import fusion, loads, reports, routing, warehouse
+from ledgerspark.sinks.files import write_json_per_source
+from ledgerspark.sources import listing
+from ledgerspark.sources.tables import Tables
 
 FACT_COLUMNS = [
     "id", "tenant_id", "date_gl", "entite", "compte", "date", "code_journal", "numero_piece",
@@ -125,3 +130,18 @@ def test_loaded_tables_hold_the_facts_and_newest_dimension_rows(spark, odd):
     assert loaded and any(r.lignes_en_erreur for r in loaded)
     assert all(r.lignes_fusionnees == r.lignes_en_erreur + r.lignes_chargees > 0 and r.periode for r in loaded)
     assert all(r.periode is None and r.lignes_fusionnees == 0 for r in report.values() if r.statut != loads.LOADED)
+
+
+def test_each_unreadable_delivery_file_gets_a_report(spark, odd, tmp_path):
+    tables = Tables(spark, odd)
+    expected = [file_type for file_type, _ in listing.EXPECTED_DELIVERY_TYPES]
+    delivered = routing.delivery_file_listing(spark, odd).where(F.col("file_type").isin(*expected)).collect()
+    lost = sorted({r.file_id for r in delivered})[:2]
+    cells = tables.cells.where(~F.col("file_id").isin(*lost))
+    broken = SimpleNamespace(tenant_deliveries=tables.tenant_deliveries, files=tables.files, cells=cells)
+    write_json_per_source(loads.unreadable_files(broken), f"{tmp_path}/unreadable")
+    written = spark.read.json(f"{tmp_path}/unreadable")
+    assert len(lost) == 2
+    assert _rows(written, ["file_id", "batch_id"]) == sorted((r.file_id, r.batch_id) for r in delivered if r.file_id in lost)
+    assert {(r.statut, r.raison) for r in written.collect()} == {("ERREUR", "illisible")}
+    assert len(list((tmp_path / "unreadable").glob("file_id=*"))) == 2
