@@ -93,6 +93,16 @@ def test_fact_files_are_sorted_by_batch_date_and_id(spark, store):
     assert all(part == sorted(part) for part in read)
 
 
+def test_tables_that_exist_cost_no_statement(spark, store, monkeypatch):
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
+    store.create_tables(["acme"])
+    assert not statements
+    store.create_tables(["acme", "other"])
+    assert statements and not any("acme" in text.replace(store.folder, "") for text in statements)
+    assert ids(store) == ["a", "b"]
+
+
 def _rows(df, columns=None):
     return sorted(tuple(map(str, r)) for r in df.select(*(columns or df.columns)).collect())
 
