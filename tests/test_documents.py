@@ -99,3 +99,15 @@ def test_written_outputs_read_back(spark, odd, tmp_path):
         assert listed[f, "FUSION_GRAND_LIVRE", "json"].ecritures == listed[f, "FUSION_GRAND_LIVRE", "table"].elements == r.total
     unmatched = spark.read.json(f"{out}/fusion/json").selectExpr("inline(transactions)").where("statut_jointure = 'Non trouvé'")
     assert unmatched.count() and not unmatched.where("compte_tiers is not null").count()
+
+
+def test_few_rows_of_many_sources_are_written_by_many_tasks(spark, tmp_path):
+    from ledgerspark.sinks.files import write_json_per_source, write_table_per_source
+
+    rows = spark.range(40).selectExpr("cast(id as string) as file_id", "id as n")
+    for write, read in ((write_json_per_source, spark.read.json), (write_table_per_source, spark.read.parquet)):
+        out = tmp_path / write.__name__
+        write(rows, str(out))
+        files = [f.name for f in out.glob("file_id=*/part-*")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 3
+        assert sorted((int(r.file_id), r.n) for r in read(str(out)).collect()) == [(i, i) for i in range(40)]
