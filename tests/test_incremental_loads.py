@@ -93,6 +93,23 @@ def test_fact_files_are_sorted_by_batch_date_and_id(spark, store):
     assert all(part == sorted(part) for part in read)
 
 
+def test_one_task_writes_all_months_of_a_period(spark, store):
+    months = facts(spark, *((str(k), "B2", 1) for k in range(12))).withColumn("date", F.expr("add_months(date, cast(id AS int))"))
+    store.replace_periods(months, [("acme", "202401")])
+    folder = f"{store.folder}/loads/{store.in_force('acme')['202401']}"
+    files = glob.glob(f"{folder}/tenant_id=acme/periode=202401/mois=*/*.parquet")
+    tasks = {f.rsplit("/part-", 1)[1][:5] for f in files}
+    assert len(files) == 12 and len(tasks) == 1
+    assert not glob.glob(f"{folder}/**/.*.crc", recursive=True)
+
+
+def test_rows_outside_the_periods_to_replace_are_refused_unwritten(spark, store):
+    before = glob.glob(f"{store.folder}/loads/*")
+    with pytest.raises(ValueError):
+        store.replace_periods(facts(spark, ("c", "B2", 1)), [("acme", "202402")])
+    assert glob.glob(f"{store.folder}/loads/*") == before and ids(store) == ["a", "b"]
+
+
 def test_tables_that_exist_cost_no_statement(spark, store, monkeypatch):
     statements, run = [], type(spark).sql
     monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
