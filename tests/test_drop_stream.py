@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import threading
 from types import SimpleNamespace
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from ledgerspark.plans import fusion
 from ledgerspark.plans import reports
@@ -117,3 +119,12 @@ def test_files_are_taken_once_and_party_ledgers_wait(spark, data_dir):
     # A newer account ledger that can't be read leaves no stale fused ledger.
     assert arrive(4, ("later", L.ACCOUNT_FOLDER))["later"] == ("ERROR", None)
     assert pipeline.fused().count() == 0
+
+
+def test_fused_ledgers_do_not_wait_for_the_extracts(spark, data_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+    for step in ("_take_reports", "refresh_fusion"):
+        monkeypatch.setattr(S.DropFolderPipeline, step, lambda *_: both.wait(), raising=False)
+    pipeline = S.DropFolderPipeline(Tables(spark, f"{data_dir}/sf0.001"), new_work_dir(spark, "stream-test"))
+    pipeline(spark.createDataFrame([], TF.TASK_SCHEMA).withColumn("mtime", F.col("mtime").cast("timestamp_ntz")), 0)
+    assert not both.broken
