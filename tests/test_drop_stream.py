@@ -128,3 +128,28 @@ def test_fused_ledgers_do_not_wait_for_the_extracts(spark, data_dir, monkeypatch
     pipeline = S.DropFolderPipeline(Tables(spark, f"{data_dir}/sf0.001"), new_work_dir(spark, "stream-test"))
     pipeline(spark.createDataFrame([], TF.TASK_SCHEMA).withColumn("mtime", F.col("mtime").cast("timestamp_ntz")), 0)
     assert not both.broken
+
+
+def test_a_micro_batch_reads_the_table_of_all_sheets_once(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    rows_read, n_rows = spark.sparkContext.accumulator(0), t.cells.count()
+
+    @F.udf("boolean")
+    def count_row(_):
+        rows_read.add(1)
+        return True
+
+    t._read["workbook_cells"] = t.cells.filter(count_row.asNondeterministic()("file_id"))
+    pair = fusion.newest_pairs(t).orderBy("tenant_id").first()
+    files = t.files.filter(F.col("file_id").isin(pair.account_file_id, pair.party_file_id))
+    files = files.unionByName(L.newest_in_folder(t.files, L.DIRECTORY_FOLDER).filter(F.col("tenant_id") == pair.tenant_id).select(*files.columns))
+    directory = files.filter(L.parent_folder(F.col("path")) == L.DIRECTORY_FOLDER).first().file_id
+    listed = files.select("tenant_id", "file_id", "path", "mtime", F.lit(directory).alias("reference_file_id"), F.lit(None).cast("string").alias("first_directory_id"), F.lit(False).alias("waited"))
+    reports_only = listed.filter(F.col("file_id") != directory)
+    tasks = reports_only.withColumn("task", F.lit(TF.EXTRACT)).unionByName(listed.withColumn("task", F.lit(TF.FUSE)))
+
+    pipeline = S.DropFolderPipeline(t, new_work_dir(spark, "stream-test"))
+    pipeline(tasks, 0)
+    assert rows_read.value == n_rows
+    assert {r.file_id: r.rows > 0 for r in pipeline.final_outcomes().collect()} == {pair.account_file_id: True, pair.party_file_id: True}
+    assert pipeline.fused().count() > 0
