@@ -88,3 +88,11 @@ def test_day_first_dates(spark):
 
     got = _eval(spark, ["01/12/2024", "31/02/2024", "1/2/2024", "01/12/24", "", None], C.day_first_date)
     assert got == [dt.date(2024, 12, 1), None, dt.date(2024, 2, 1), None, None, None]
+
+
+def test_a_ledger_amount_passes_one_pattern(spark):
+    texts = {"1 234,50": "1234.50", "1.234.567": "1234567.00", " -12.345 €": "-12.35", "1,2,3": "0.00", "-": "0.00", ".": "0.00", "7.": "7.00", ".5": "0.50", "5-": "0.00"}
+    amounts = spark.createDataFrame([(t,) for t in texts], "t string").select("t", C.ledger_amount(F.col("t")).alias("amount"))
+    assert {r.t: str(r.amount) for r in amounts.collect()} == texts
+    expression = str(C.ledger_amount(F.col("t")))
+    assert expression.count("regexp_replace") == 1 and "rlike" not in expression.lower()
