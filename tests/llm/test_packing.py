@@ -74,3 +74,19 @@ def test_groups_are_sized_by_pieces(spark):
     packed = packing.pack(pieces, 5 * packing.GROUP_PIECES).collect()
     assert len({r.sequence_id >> 32 for r in packed if r.doc_id is None}) > 1
     assert sorted(r.group for r in packed) == sorted(r.group for r in pieces.collect())
+
+
+def test_sequences_are_laid_out_where_they_are_packed(spark, monkeypatch, capsys):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 40)
+    docs = documents(spark, [(k, prose(k, 3 + 9 * k)) for k in range(90)] + [(None, prose(7, 50)), (500, prose(9, 6000)), (501, None), (2**60 + 1, "x")])
+    pieces = packing.tokenize(docs, vocabulary_path())
+    found = packing.packed_sequences(pieces, 120)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    rows = {r.sequence_id: r for r in found.collect()}
+    ids = {(r.doc_id, r.start): bytes(r.ids) for r in pieces.collect()}
+    assert sorted(ids, key=str) == sorted(((d, s) for r in rows.values() for d, s in zip(r.doc_ids, r.starts, strict=True)), key=str)
+    for r in rows.values():
+        assert bytes(r.ids) == b"".join(ids[p] for p in zip(r.doc_ids, r.starts, strict=True)) and len(r.ids) == 4 * r.n_tokens <= 4 * 2048
+    known = packing.sequences(packing.pack(pieces.where("doc_id < 1000"), 120))
+    assert known.exceptAll(packing.packed_sequences(pieces.where("doc_id < 1000"), 120)).count() == 0
