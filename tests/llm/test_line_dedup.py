@@ -115,3 +115,8 @@ def test_columns_named_like_those_of_the_job_stay(spark):
     docs = documents(spark, [(1, "same\na"), (2, "same\nb")]).selectExpr("*", "1 as of_doc", "2 as dropped", "3 as is_empty", "4 as Of_Text")
     left = line_dedup.drop_repeated_lines(docs)
     assert left.columns == docs.columns and {r.text: r.dropped for r in left.collect()} == {"same\na": 2, "b": 2}
+
+
+def test_groups_of_the_same_lines_are_kept_once(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 6), (2, 6), (2, 5), (3, 5), (3, 6), (3, 7), (4, 5), (5, 5), (5, 7)], "key bigint, hash bigint")
+    assert sorted(map(tuple, line_dedup.distinct_groups(rows).collect())) == [(1, 5), (1, 6), (3, 5), (3, 6), (3, 7), (5, 5), (5, 7)]
